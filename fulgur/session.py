@@ -48,3 +48,21 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Lets Python workers import this package from where the driver found it.
+
+    Python workers receive the SparkContext's environment; adding the package root to their
+    ``PYTHONPATH`` suffices wherever that path exists on the workers (local mode, a shared file
+    system). On other clusters install the package on the executors or pass it with --py-files.
+    """
+    import os
+
+    import fulgur
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(fulgur.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([root, *paths])

@@ -67,11 +67,16 @@ class Tables:
     Methods return lazily defined DataFrames; nothing is read until an action runs.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, frames: dict | None = None):
         self.spark = spark
-        self.data_dir = data_dir.rstrip("/")
+        self.data_dir = data_dir.rstrip("/") if data_dir else None
+        self.frames = frames or {}
 
     def raw(self, name: str, columns: Iterable[str] | None = None) -> DataFrame:
+        """The table ``name``: a given DataFrame if one was supplied, else the Parquet dataset."""
+        if name in self.frames:
+            df = self.frames[name]
+            return df.select(*columns) if columns is not None else df
         return read_table(self.spark, self.data_dir, name, columns)
 
     def model_levels(self, variables: Iterable[str] = LEVEL_VARS, dedupe: bool = True) -> DataFrame:
