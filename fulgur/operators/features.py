@@ -22,8 +22,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulgur.functions.calendar import day_of_year, sim_day
+from fulgur.functions.grid import with_cell_index
 from fulgur.functions.profiles import scale_profile
-from fulgur.operators.labels import CELL_MONTH, windowed_labels
+from fulgur.operators.labels import windowed_labels
+
+# Partitioning of the assembly: integer cell indices and the month.
+CELL_MONTH_INDEX = ["gx", "gy", "year", "month"]
 from fulgur.operators.profiles import collect_levels, dense_levels
 from fulgur.operators.ranking import sized_broadcast
 from fulgur.operators.vertical import (
@@ -81,14 +85,14 @@ def tagged_sources(
     pred = month_filter(months)
     if pred is not None:
         rows = rows.filter(pred)
-    rows = rows.withColumns({"year": F.year("ts"), "month": F.month("ts")})
-    clustered = rows.repartition(*CELL_MONTH)
-    return clustered.dropDuplicates(["src", *CELL_MONTH, "ts", "level"])
+    rows = with_cell_index(rows.withColumns({"year": F.year("ts"), "month": F.month("ts")}))
+    clustered = rows.repartition(*CELL_MONTH_INDEX)
+    return clustered.dropDuplicates(["src", *CELL_MONTH_INDEX, "ts", "level"])
 
 
 def with_heights(rows: DataFrame, require: Sequence[str]) -> DataFrame:
     """Adds surface pressure, presence flags, ``pres`` and ``geoh`` to the tagged rows."""
-    part = [*CELL_MONTH, "ts"]
+    part = [*CELL_MONTH_INDEX, "ts"]
     column = Window.partitionBy(*part).orderBy(F.col("level").desc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
@@ -108,7 +112,7 @@ def cell_hour_features(tables: Tables, months: Sequence[tuple[int, int]] | None
     src = F.col("src")
     fields = LEVEL_VARS + ["geoh", "pres"]
     present = present.withColumns({"geoh": F.col("geoh").cast("float"), "pres": F.col("pres").cast("float")})
-    grouped = present.groupBy(*CELL_MONTH, "ts").agg(
+    grouped = present.groupBy(*CELL_MONTH_INDEX, "longitude", "latitude", "ts").agg(
         collect_levels(fields, src == "ml").alias("_e"),
         *[F.max(F.when(src == "sf", F.col(v))).alias(v) for v in SURFACE_VARS],
         F.max(F.when(src == "fl", F.col("flash"))).alias("flash"),
@@ -116,7 +120,9 @@ def cell_hour_features(tables: Tables, months: Sequence[tuple[int, int]] | None
     types = {f: "float" for f in fields}
     dense = dense_levels(F.col("_e"), fields, types)
     table = grouped.select(
-        *CELL_MONTH,
+        *CELL_MONTH_INDEX,
+        "longitude",
+        "latitude",
         "ts",
         *[dense[f].alias(f) for f in fields],
         *SURFACE_VARS,
@@ -131,7 +137,7 @@ def cell_hour_features(tables: Tables, months: Sequence[tuple[int, int]] | None
             "daysim": sim_day("ts"),
         }
     )
-    table = windowed_labels(table)
+    table = windowed_labels(table, partition=CELL_MONTH_INDEX)
     return table.select(
         *KEY, "ts", *fields, *SURFACE_VARS, "flash", "topography", "dayofyear", "daysim",
         "flash_windowed_sum", "flash_windowed_max",

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fulgur.functions.grid import with_cell_index
 from fulgur.schema import FIRST_LEVEL, LAST_LEVEL, LEVEL_VARS, N_LEVELS
 
 
@@ -47,11 +48,17 @@ def to_profiles(
     collected within that partitioning, so the table is shuffled a single time.
     """
     keys = list(keys)
-    clustered = long.repartition(*keys)
+    # Float keys are normalised inside later requirements; integer cell indices let the one
+    # partitioning serve the repeat removal and the aggregation.
+    index = [k for k in keys if k not in ("longitude", "latitude")]
+    if "longitude" in keys and "latitude" in keys:
+        long = with_cell_index(long)
+        index = ["gx", "gy", *index]
+    clustered = long.repartition(*index)
     if dedupe:
-        clustered = clustered.dropDuplicates(keys + ["level"])
+        clustered = clustered.dropDuplicates(index + keys + ["level"])
     types = {v: long.schema[v].dataType.simpleString() for v in variables}
-    grouped = clustered.groupBy(*keys).agg(collect_levels(variables).alias("_e"))
+    grouped = clustered.groupBy(*index, *[k for k in keys if k not in index]).agg(collect_levels(variables).alias("_e"))
     dense = dense_levels(F.col("_e"), variables, types)
     n_levels = F.size(F.array_distinct(F.filter(F.transform("_e", lambda e: e["level"]),
                                                 lambda lv: lv.between(FIRST_LEVEL, LAST_LEVEL))))

@@ -25,29 +25,49 @@ def split_rows(df: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0
     return df.withColumn("split", expr)
 
 
-def split_groups(df: DataFrame, group: str = "daysim", fraction: float = 0.2, seed: int = 1337,
-                 names: tuple[str, str] = ("train", "val")) -> DataFrame:
-    """Whole groups (days) to train or val: exactly ``ceil(fraction * n)`` groups go to val.
+def group_assignment(groups: DataFrame, group: str = "daysim", fraction: float = 0.2, seed: int = 1337,
+                     names: tuple[str, str] = ("train", "val")) -> DataFrame:
+    """Distinct groups (days) to train or val: exactly ``ceil(fraction * n)`` go to val.
 
-    Groups are ranked by a seeded hash of the group value (ties by value). The distinct groups are
-    days of a calendar, a table bounded by the span of the data, so ranking them in one task and
-    broadcasting the result back is safe.
+    Groups are ranked by a seeded hash of the group value (ties by value). The groups are days of
+    a calendar, a table bounded by the span of the data, so ranking them in one task is safe.
     """
-    days = df.select(group).distinct()
+    days = groups.select(group).distinct()
     n = days.count()
     n_val = math.ceil(fraction * n)
     w = Window.orderBy(seeded_hash(seed, group), group)
-    ranked = days.withColumn("_r", F.row_number().over(w)).select(
+    return days.withColumn("_r", F.row_number().over(w)).select(
         group, F.when(F.col("_r") <= n_val, names[1]).otherwise(names[0]).alias("split")
     )
-    return df.join(F.broadcast(ranked), group)
+
+
+def split_groups(df: DataFrame, group: str = "daysim", fraction: float = 0.2, seed: int = 1337,
+                 names: tuple[str, str] = ("train", "val")) -> DataFrame:
+    """Adds ``split``: whole groups go to train or val (see :func:`group_assignment`)."""
+    # One row per day of the calendar span: bounded, so broadcast.
+    return df.join(F.broadcast(group_assignment(df, group, fraction, seed, names)), group)
 
 
 def holdout(df: DataFrame, test_year: int, group: str = "daysim", fraction: float = 0.2, seed: int = 1337) -> DataFrame:
-    """Test is ``test_year``; the other years split by whole days into train and val."""
-    test = df.filter(F.col("year") == test_year).withColumn("split", F.lit("test"))
-    rest = split_groups(df.filter(F.col("year") != test_year), group, fraction, seed)
-    return test.unionByName(rest.select(*test.columns))
+    """Test is ``test_year``; the other years split by whole days into train and val.
+
+    One pass over ``df``: the day assignment (built from the days outside the test year) is
+    broadcast and joined; days never straddle years, so test rows find no assignment.
+    """
+    assign = group_assignment(df.filter(F.col("year") != test_year), group, fraction, seed)
+    joined = df.join(F.broadcast(assign), group, "left")
+    return joined.withColumn(
+        "split", F.when(F.col("year") == test_year, F.lit("test")).otherwise(F.col("split"))
+    ).select(*df.columns, "split")
+
+
+def write_splits(df: DataFrame, out_dir: str) -> None:
+    """Each split in its own Parquet folder ``<out_dir>/split=<name>``, partitioned by year and
+    hour inside it, all in one write; any split folder can be read alone."""
+    # Range partitioning on the folder columns gives each task a contiguous run of folders, so
+    # every folder receives few, large files instead of one file from every task.
+    ordered = df.repartitionByRange("split", "year", "hour")
+    ordered.write.mode("overwrite").partitionBy("split", "year", "hour").parquet(out_dir)
 
 
 def trim_to_multiple(df: DataFrame, keys: Sequence[str], m: int = 1024, seed: int = 1337) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.functions.calendar import day_of_year, sim_day
+from fulgur.functions.grid import with_cell_index
 from fulgur.functions.profiles import cloud_relative_height as relative_height
 from fulgur.operators import features, grids, labels, profiles, splits
-from fulgur.operators.labels import CELL_MONTH
 from fulgur.operators.sampling import sample_profiles
 from fulgur.schema import LEVEL_VARS, N_LEVELS, POINT
+from fulgur.session import materialize, scratch_path, shared_dir
 from fulgur.sources.tables import Tables
 
 
@@ -37,8 +38,9 @@ def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flash_labels(tables: Tables) -> DataFrame:
-    fl = tables.flashes().withColumns({"year": F.year("ts"), "month": F.month("ts")})
-    return labels.windowed_labels(fl.repartition(*CELL_MONTH))
+    fl = with_cell_index(tables.flashes().withColumns({"year": F.year("ts"), "month": F.month("ts")}))
+    index = ["gx", "gy", "year", "month"]
+    return labels.windowed_labels(fl.repartition(*index), partition=index)
 
 
 def windowed_flash_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def cell_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_features(spark: SparkSession, data_dir: str, method: str = "minmax") -> DataFrame:
     """Model input vectors (671 floats) and labels, normalised with the rows' own statistics."""
-    table = features.cell_hour_features(Tables(spark, data_dir)).persist()
+    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
     return features.normalized_features(table, method)
 
 
@@ -118,14 +120,20 @@ def batch_trim(spark: SparkSession, data_dir: str, m: int = 1024, seed: int = 13
 
 
 def feature_splits(spark: SparkSession, data_dir: str, test_year: int | None = None, fraction: float = 0.2,
-                   seed: int = 1337) -> DataFrame:
-    """Cell-hours split into train and val (whole days, 80/20) and the held-out test year."""
-    table = features.cell_hour_features(Tables(spark, data_dir)).select(
-        "longitude", "latitude", "year", "month", "day", "hour", "daysim"
-    )
+                   seed: int = 1337, out_dir: str | None = None) -> DataFrame:
+    """Cell-hours split into train and val (whole days, 80/20) and the held-out test year.
+
+    The feature table is written once into the shared folder, split in one pass, and each split
+    written as its own Parquet folder partitioned by year and hour (by default under the shared
+    folder). Returns the key, day number and split of every row, read back from those folders.
+    """
+    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
     if test_year is None:
         test_year = table.agg(F.max("year")).collect()[0][0]
-    return splits.holdout(table, test_year, "daysim", fraction, seed)
+    out = out_dir or scratch_path(spark, "feature_splits")
+    splits.write_splits(splits.holdout(table, test_year, "daysim", fraction, seed), out)
+    keys = ["longitude", "latitude", "year", "month", "day", "hour", "daysim", "split"]
+    return spark.read.parquet(out).select(*keys)
 
 
 def mosaic_tiles(spark: SparkSession, data_dir: str) -> DataFrame:

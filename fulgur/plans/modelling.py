@@ -22,7 +22,7 @@ from fulgur.operators import features as feature_ops
 from fulgur.operators import splits, verification
 from fulgur.plans.scoring import write_report
 from fulgur.schema import BASELINE_KEY, KEY
-from fulgur.session import scratch_path, shared_dir
+from fulgur.session import materialize, scratch_path, shared_dir
 from fulgur.sources.tables import Tables
 
 # Epoch cap of the named jobs; the configuration allows up to 1000.
@@ -43,7 +43,7 @@ def model_inputs(spark: SparkSession, data_dir: str, mode: int = 1, fraction: fl
                  stats_dir: str | None = None) -> tuple[DataFrame, int]:
     """Split, normalised model input rows: ``KEY, split, flash, features, label``."""
     shared_dir(spark)
-    table = feature_ops.cell_hour_features(Tables(spark, data_dir)).checkpoint()
+    table = materialize(feature_ops.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
     test_year = table.agg(F.max("year")).collect()[0][0]
     split = splits.holdout(table, test_year, "daysim", fraction, seed)
     stats = feature_ops.feature_statistics(split.filter(F.col("split") == "train"))
@@ -55,7 +55,7 @@ def model_inputs(spark: SparkSession, data_dir: str, mode: int = 1, fraction: fl
         feature_ops.assemble_features(split, params).alias("features"),
         labels_for(mode).alias("label"),
     )
-    return inputs.checkpoint(), test_year
+    return materialize(inputs, "model_input"), test_year
 
 
 def model_dir(spark: SparkSession, data_dir: str, cfg: NetworkConfig) -> str:
@@ -159,7 +159,8 @@ def fit_additive_baseline(spark: SparkSession, data_dir: str, out_dir: str | Non
     shared_dir(spark)
     table = feature_ops.cell_hour_features(Tables(spark, data_dir)).drop(
         "ciwc", "clwc", "crwc", "cswc", "q", "t", "u", "v", "w", "geoh", "pres"
-    ).checkpoint()
+    )
+    table = materialize(table, "baseline_rows")
     test_year = table.agg(F.max("year")).collect()[0][0]
     fit_rows = table.filter(F.col("year") != test_year)
     model, params = additive.fit(fit_rows)

@@ -66,3 +66,16 @@ def ensure_importable(spark: SparkSession) -> None:
     paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
     if root not in paths:
         env["PYTHONPATH"] = os.pathsep.join([root, *paths])
+
+
+def materialize(df, name: str):
+    """Writes ``df`` as a Parquet table under the shared folder and returns it read back.
+
+    This cuts the lineage of an expensive result that later steps read several times: they read
+    the files instead of recomputing, also after losing an executor. Parquet keeps it columnar,
+    so readers prune columns.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
