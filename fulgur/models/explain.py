@@ -51,7 +51,9 @@ def explain(rows: DataFrame, background: DataFrame, vec: np.ndarray, cfg: Networ
     x = rows.select(*KEY, "features", "flash").withColumn(
         "chunk", F.pmod(F.xxhash64(*KEY), F.lit(chunks)).cast("int")
     )
-    bg = background.select("longitude", "latitude", "features").withColumn(
+    # The background gets a column name of its own: when both sides derive from one table,
+    # a shared attribute on the right side of the cogroup is pruned away.
+    bg = background.select("longitude", "latitude", F.col("features").alias("background")).withColumn(
         "chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)))
     )
 
@@ -60,7 +62,7 @@ def explain(rows: DataFrame, background: DataFrame, vec: np.ndarray, cfg: Networ
             return pd.DataFrame(columns=[c.split(" ")[0] for c in attribution_schema().split(", ")])
         params = mlp.unpack(bc.value, shapes)
         xm = _matrix(left["features"])
-        bm = _matrix(right["features"]) if len(right) else np.zeros((0, xm.shape[1]))
+        bm = _matrix(right["background"]) if len(right) else np.zeros((0, xm.shape[1]))
         z = mlp.logits(xm, params)[:, 0]
         if len(bm):
             phi = mlp.deeplift_rescale(xm, bm, params)
