@@ -160,6 +160,9 @@ def deeplift_rescale(x: np.ndarray, background: np.ndarray, params, block: int =
         return phi * np.nan
     hidden = params[:-1]
     w_out = params[-1][0][:, 0]
+    if not hidden:
+        # A linear model: each input's share is its weight times its gap to the background mean.
+        return (x - background.mean(axis=0)) * w_out
 
     def pre_acts(v):
         zs, h = [], v

@@ -30,6 +30,10 @@ from fulgur.schema import KEY, N_FEATURES
 from fulgur.session import ensure_importable
 
 
+# Fewest mini-batches a partition runs between two weight averages.
+LOCAL_BATCHES = 64
+
+
 @dataclass
 class NetworkConfig:
     """Network and training settings. ``mode`` 1 predicts flash, 2 the three cumulative bits of
@@ -172,7 +176,9 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
     rows = train.filter(F.col("label").isNotNull() & ~F.exists("label", lambda v: v.isNull()))
     vrows = val.filter(F.col("label").isNotNull() & ~F.exists("label", lambda v: v.isNull()))
     n = rows.count()
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / (8 * cfg.batch))))
+    # Weights are averaged once per epoch, so each partition needs enough local steps to make
+    # progress: at least LOCAL_BATCHES batches, and no more partitions than task slots.
+    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / (LOCAL_BATCHES * cfg.batch))))
     rows = rows.select("features", "label").repartition(parts).persist()
     vrows = vrows.select("features", "label").persist()
 
