@@ -69,8 +69,11 @@ def quantile_edges(df: DataFrame, column: str, n_buckets: int, rel_error: float
     if n_buckets <= 1:
         return []
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = df.approxQuantile(column, probs, rel_error)
-    return sorted({float(e) for e in edges if e is not None and not math.isnan(e)})
+    edges = [float(e) for e in df.approxQuantile(column, probs, rel_error) if e is not None and not math.isnan(e)]
+    # A value that fills several quantile positions is hot: an extra edge just above it gives it a
+    # bucket of its own, whose rank positions are known without sorting.
+    hot = {e for e in edges if edges.count(e) > 1}
+    return sorted(set(edges) | {math.nextafter(e, math.inf) for e in hot})
 
 
 def _n_buckets(rows: int) -> int:
@@ -131,7 +134,7 @@ def exact_quantiles(
 
     Small groups use Spark's exact ``percentile`` in one aggregation. Larger ones are ranked inside
     approximate-quantile buckets, so only the one or two buckets holding the wanted ranks are
-    sorted, each in its own task.
+    sorted, each in its own task. A bucket holding a single repeated value is not sorted at all.
     """
     vals = df.select(F.col(group_col).alias("g"), F.col(value_col).cast("double").alias("v")).filter(
         F.col("v").isNotNull() & ~F.isnan("v")
@@ -157,29 +160,39 @@ def exact_quantiles(
     total = sum(counts[g] for g in live)
     edges = quantile_edges(vals, "v", _n_buckets(total))
     bucketed = vals.withColumn("b", bucket_expr(F.col("v"), edges))
-    sizes = bucketed.groupBy("g", "b").count().collect()
+    sizes = bucketed.groupBy("g", "b").agg(
+        F.count("*").alias("count"), F.min("v").alias("lo"), F.max("v").alias("hi")
+    ).collect()
     by_group: dict = {}
     for r in sizes:
-        by_group.setdefault(r["g"], []).append((r["b"], r["count"]))
-    wanted = []  # (group, bucket, first rank of bucket, rank wanted)
+        by_group.setdefault(r["g"], []).append((r["b"], r["count"], r["lo"], r["hi"]))
+    wanted = []  # (group, bucket, first rank of bucket) of buckets that must be sorted
+    got = {}  # (group, rank) -> value
     positions = {}
     for g in live:
         pos = (counts[g] - 1) * float(fractions[g])
         lo, hi = math.floor(pos), math.ceil(pos)
         positions[g] = (pos, lo, hi)
         start = 0
-        for b, c in sorted(by_group[g]):
+        for b, c, vmin, vmax in sorted(by_group[g]):
             for r in {lo, hi}:
                 if start <= r < start + c:
-                    wanted.append((g, b, start, r))
+                    if vmin == vmax:
+                        # One repeated value (a hot score): every rank in it holds that value.
+                        got[(g, r)] = vmin
+                    else:
+                        wanted.append((g, b, start, r))
             start += c
-    picks = bucketed.sparkSession.createDataFrame(wanted, "g " + vals.schema["g"].dataType.simpleString() + ", b int, start long, r long")
-    chosen = bucketed.join(F.broadcast(picks.select("g", "b", "start").distinct()), ["g", "b"])
-    w = Window.partitionBy("g", "b").orderBy("v")
-    ranked = chosen.withColumn("r", F.row_number().over(w) - 1 + F.col("start")).join(
-        F.broadcast(picks.select("g", "r")), ["g", "r"]
-    )
-    got = {(row["g"], row["r"]): row["v"] for row in ranked.select("g", "r", "v").collect()}
+    if wanted:
+        picks = bucketed.sparkSession.createDataFrame(
+            wanted, "g " + vals.schema["g"].dataType.simpleString() + ", b int, start long, r long"
+        )
+        chosen = bucketed.join(F.broadcast(picks.select("g", "b", "start").distinct()), ["g", "b"])
+        w = Window.partitionBy("g", "b").orderBy("v")
+        ranked = chosen.withColumn("r", F.row_number().over(w) - 1 + F.col("start")).join(
+            F.broadcast(picks.select("g", "r")), ["g", "r"]
+        )
+        got.update({(row["g"], row["r"]): row["v"] for row in ranked.select("g", "r", "v").collect()})
     for g in live:
         pos, lo, hi = positions[g]
         v_lo, v_hi = got[(g, lo)], got[(g, hi)]

@@ -111,3 +111,14 @@ def test_exact_quantiles_match_numpy_on_both_paths(spark, single_task_rows):
     assert got["c"] is None
     assert got["a"] == pytest.approx(np.quantile(a, 0.9731), abs=1e-12)
     assert got["b"] == pytest.approx(np.quantile(b, 0.3), abs=1e-12)
+
+
+def test_exact_quantile_of_a_hot_value_needs_no_sort(spark):
+    from fulgur.operators.ranking import exact_quantiles
+
+    rng = np.random.default_rng(8)
+    b = np.concatenate([np.full(4000, 0.5), rng.uniform(0, 1, 2000)])  # two thirds of rows share one score
+    df = spark.createDataFrame([("b", float(x)) for x in b], "g string, v double").repartition(3)
+    for f in (0.2, 0.5, 0.61, 0.9):
+        got = exact_quantiles(df, "g", "v", {"b": f}, single_task_rows=100)
+        assert got["b"] == pytest.approx(np.quantile(b, f), abs=1e-12)
