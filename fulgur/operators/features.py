@@ -185,18 +185,23 @@ def variable_statistics(tables: Tables) -> DataFrame:
         for v in LEVEL_VARS
     ]))))
 
-    def describe(df: DataFrame, name: str, expr: Column) -> DataFrame:
-        x = expr.cast("double")
-        return df.agg(F.lit(name).alias("data_var"), F.min(x).alias("min"), F.max(x).alias("max"),
-                      F.avg(x).alias("mean"), F.stddev_pop(x).alias("std"))
+    def describe(df: DataFrame, named: dict[str, Column]) -> DataFrame:
+        """One aggregation over ``df`` for several axes, one output row per axis."""
+        aggs = []
+        for name, expr in named.items():
+            x = expr.cast("double")
+            aggs += [F.min(x).alias(f"{name}__min"), F.max(x).alias(f"{name}__max"),
+                     F.avg(x).alias(f"{name}__mean"), F.stddev_pop(x).alias(f"{name}__std")]
+        return df.agg(*aggs).select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("data_var"), *[F.col(f"{n}__{s}").alias(s) for s in ("min", "max", "mean", "std")])
+            for n in named
+        ])))
 
     cells = tables.raw("model_levels", CELL).distinct()
     hours = tables.raw("flashes", ["ts"]).distinct()
-    stats.append(describe(cells, "longitude", F.col("longitude")))
-    stats.append(describe(cells, "latitude", F.col("latitude")))
-    stats.append(describe(hours, "hour", F.hour("ts")))
-    stats.append(describe(hours, "dayofyear", day_of_year("ts")))
-    stats.append(describe(tables.grid_cells(), "topography", F.col("altitude")))
+    stats.append(describe(cells, {"longitude": F.col("longitude"), "latitude": F.col("latitude")}))
+    stats.append(describe(hours, {"hour": F.hour("ts"), "dayofyear": day_of_year("ts")}))
+    stats.append(describe(tables.grid_cells(), {"topography": F.col("altitude")}))
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)

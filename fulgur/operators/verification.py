@@ -221,15 +221,18 @@ def curve_points(
     score: str = "output",
     target: str = "target",
     single_task_rows: int = SINGLE_TASK_ROWS,
+    totals: bool = True,
 ) -> DataFrame:
     """One row per group and distinct score with the counts of rows scoring at or above it.
 
     Columns: ``by..., score, tp_own, fp_own, tp, fp, pos, neg`` where ``*_own`` count rows at
-    exactly this score and ``pos``, ``neg`` are the group's class totals.
+    exactly this score and ``pos``, ``neg`` are the group's class totals. Callers that aggregate
+    the points per group anyway pass ``totals=False`` and sum ``*_own`` instead: that skips a
+    second pass over the scores.
     """
     by = list(by)
     if not by:
-        pts = curve_points(scores.withColumn("_all", F.lit(0)), ["_all"], score, target, single_task_rows)
+        pts = curve_points(scores.withColumn("_all", F.lit(0)), ["_all"], score, target, single_task_rows, totals)
         return pts.drop("_all")
     truth = _truth(target)
     distinct = (
@@ -239,9 +242,11 @@ def curve_points(
     )
     cum = running_totals(distinct, by, "score", ["tp_own", "fp_own"], True, single_task_rows)
     cum = cum.withColumnsRenamed({"tp_own_cum": "tp", "fp_own_cum": "fp"})
-    totals = distinct.groupBy(*by).agg(F.sum("tp_own").alias("pos"), F.sum("fp_own").alias("neg"))
+    if not totals:
+        return cum
+    sums = distinct.groupBy(*by).agg(F.sum("tp_own").alias("pos"), F.sum("fp_own").alias("neg"))
     # One row per group: bounded by the number of groups, not by the data.
-    return cum.join(F.broadcast(totals), by)
+    return cum.join(F.broadcast(sums), by)
 
 
 def threshold_curve(scores: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
@@ -265,20 +270,24 @@ def curve_areas(scores: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
     precision 1. Both areas are null for a group with one class.
     """
     by = list(by)
-    pts = curve_points(scores, by, **kw)
+    return curve_points(scores, by, totals=False, **kw).groupBy(*by).agg(*area_aggregates())
+
+
+def area_aggregates() -> list[Column]:
+    """``roc_auc`` and ``prc_auc`` as aggregations over the curve points of one group; the class
+    totals are the sums of the points' own counts."""
     tp, fp, tpo, fpo = F.col("tp"), F.col("fp"), F.col("tp_own"), F.col("fp_own")
     tp_prev, fp_prev = tp - tpo, fp - fpo
     prec = tp / (tp + fp)
     prec_prev = F.when(tp_prev + fp_prev == 0, F.lit(1.0)).otherwise(tp_prev / (tp_prev + fp_prev))
     roc_piece = fpo.cast("double") * (tp + tp_prev).cast("double") / 2.0
     pr_piece = tpo.cast("double") * (prec + prec_prev) / 2.0
-    one_class = (F.first("pos") == 0) | (F.first("neg") == 0)
-    return pts.groupBy(*by).agg(
-        F.when(one_class, None)
-        .otherwise(F.sum(roc_piece) / (F.first("pos").cast("double") * F.first("neg").cast("double")))
-        .alias("roc_auc"),
-        F.when(one_class, None).otherwise(F.sum(pr_piece) / F.first("pos").cast("double")).alias("prc_auc"),
-    )
+    pos, neg = F.sum(tpo).cast("double"), F.sum(fpo).cast("double")
+    one_class = (pos == 0) | (neg == 0)
+    return [
+        F.when(one_class, None).otherwise(F.sum(roc_piece) / (pos * neg)).alias("roc_auc"),
+        F.when(one_class, None).otherwise(F.sum(pr_piece) / pos).alias("prc_auc"),
+    ]
 
 
 def f1_threshold(scores: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
@@ -336,10 +345,26 @@ def weighted_log_loss(
 
 
 def skill_summary(spark: SparkSession, scores: DataFrame, threshold: float, score="output", target="target") -> DataFrame:
-    """One row: threshold, counts, rates, MCC and both curve areas of the scores."""
-    counts = confusion(scores, threshold, (), score, target).select(
-        F.lit(threshold).cast("double").alias("threshold"), "tp", "fp", "fn", "tn"
+    """One row: threshold, counts, rates, MCC and both curve areas of the scores.
+
+    Everything comes from one pass: the per-score counts behind the curves also give the counts
+    at the threshold (scores above it are predicted positive), so the scores are read, and their
+    repeats collapsed, once. Rows without a score or a target count nowhere.
+    """
+    pts = curve_points(scores.withColumn("_all", F.lit(0)), ["_all"], score=score, target=target, totals=False)
+    above = F.col("score") > F.lit(float(threshold))
+    totals = pts.groupBy("_all").agg(
+        F.sum(F.when(above, F.col("tp_own")).otherwise(F.lit(0))).alias("tp"),
+        F.sum(F.when(above, F.col("fp_own")).otherwise(F.lit(0))).alias("fp"),
+        F.sum("tp_own").alias("pos"),
+        F.sum("fp_own").alias("neg"),
+        *area_aggregates(),
+    )
+    counts = totals.select(
+        F.lit(threshold).cast("double").alias("threshold"),
+        "tp", "fp", (F.col("pos") - F.col("tp")).alias("fn"), (F.col("neg") - F.col("fp")).alias("tn"),
+        "roc_auc", "prc_auc",
+    )
+    return counts.select(
+        "threshold", "tp", "fp", "fn", "tn", *[v.alias(k) for k, v in skill_columns().items()], "roc_auc", "prc_auc"
     )
-    skills = counts.select("*", *[v.alias(k) for k, v in skill_columns().items()])
-    areas = curve_areas(scores.withColumn("_all", F.lit(0)), ["_all"], score=score, target=target)
-    return skills.withColumn("_all", F.lit(0)).join(areas, "_all").drop("_all")
