@@ -221,3 +221,75 @@ def top_n_per_group(
     pre = staged.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= n)
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     return pre.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= n).drop("_salt", "_r")
+
+
+def grouped_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10_000
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per group, at several probabilities.
+
+    Returns ``keys..., n, q0, q1, ...`` (``q<j>`` for ``probs[j]``), one row per group that has
+    values. Positions are ``(n - 1) * p`` over the group's sorted non-null, non-NaN values, as
+    NumPy's default ('linear') definition.
+
+    No group is gathered in one task, however large. An approximate quantile at ``p -/+ margin``
+    brackets each wanted rank (its rank error is at most ``n / accuracy``); one pass then counts
+    the rows below each bracket and reduces the rows inside it to distinct values with counts, so
+    a hot repeated value becomes one row; the wanted ranks are read from those small tables. A
+    bracket that misses its rank (not expected within the approximation's guarantee) is widened
+    and the pass repeated, up to the whole value range.
+    """
+    from fulgur.session import materialize
+
+    keys = list(keys)
+    probs = [float(p) for p in probs]
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(
+        F.col("_v").isNotNull() & ~F.isnan("_v")
+    )
+    margin = 3.0 / accuracy
+    while True:
+        result = materialize(_bracketed_quantiles(vals, keys, probs, accuracy, margin), "quantiles")
+        missed = result.filter(" OR ".join(f"q{j} IS NULL" for j in range(len(probs)))).limit(1).count()
+        if missed == 0 or margin >= 1.0:
+            return result
+        margin = min(1.0, margin * 16)
+
+
+def _bracketed_quantiles(vals: DataFrame, keys: list[str], probs: list[float], accuracy: int, margin: float) -> DataFrame:
+    k = len(probs)
+    cuts = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    approx = vals.groupBy(*keys).agg(
+        F.count("*").alias("n"),
+        F.percentile_approx("_v", F.array(*[F.lit(c) for c in cuts]), accuracy).alias("_b"),
+    )
+    brackets = approx.select(*keys, "n", F.inline(F.array(*[
+        F.struct(F.lit(j).alias("j"), F.lit(p).alias("p"), F.col("_b")[j].alias("lo"), F.col("_b")[k + j].alias("hi"))
+        for j, p in enumerate(probs)
+    ])))
+    # Per row and bracket: below it (0), inside it (1, keeping the value) or above it (2).
+    v, lo, hi = F.col("_v"), F.col("lo"), F.col("hi")
+    side = F.when(v < lo, 0).when(v <= hi, 1).otherwise(2)
+    tagged = vals.join(sized_broadcast(brackets), keys).select(
+        *keys, "n", "j", "p", side.alias("_side"), F.when(side == 1, v).alias("_x")
+    )
+    counted = tagged.groupBy(*keys, "n", "j", "p", "_side", "_x").count()
+    per = Window.partitionBy(*keys, "j")
+    staged = counted.withColumn(
+        "below", F.coalesce(F.sum(F.when(F.col("_side") == 0, F.col("count"))).over(per), F.lit(0))
+    ).filter(F.col("_side") == 1)
+    upto = per.orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = staged.withColumn("end", F.col("below") + F.sum("count").over(upto)).withColumn(
+        "start", F.col("end") - F.col("count")
+    )
+    pos = (F.col("n") - 1).cast("double") * F.col("p")
+    r_lo, r_hi = F.floor(pos), F.ceil(pos)
+
+    def at(r):
+        return F.max(F.when((F.col("start") <= r) & (r < F.col("end")), F.col("_x")))
+
+    picks = ranked.groupBy(*keys, "j").agg(
+        at(r_lo).alias("v_lo"), at(r_hi).alias("v_hi"), F.first(pos).alias("pos")
+    )
+    q = F.col("v_lo") + (F.col("pos") - F.floor("pos")) * (F.col("v_hi") - F.col("v_lo"))
+    full = brackets.select(*keys, "n", "j").join(picks.select(*keys, "j", q.alias("q")), [*keys, "j"], "left")
+    return full.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("j") == j, F.col("q"))).alias(f"q{j}") for j in range(k)])

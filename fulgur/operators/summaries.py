@@ -8,37 +8,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fulgur.operators.ranking import grouped_quantiles, sized_broadcast
+from fulgur.session import materialize
+
 
 def distribution_summary(df: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Moments, quartiles, 1.5-IQR whisker ends and outlier counts per group and variable.
 
-    The table is unpivoted to ``(by..., variable, x)``; quartiles are exact linear quantiles; the
-    fences are joined back (one row per group and variable) to find whisker ends and outliers.
+    The table is unpivoted to ``(by..., variable, x)`` and written once to the shared folder, since
+    three passes read it: moments with the distributed exact quartiles, then the whisker ends and
+    outliers against the fences (one row per group and variable, joined back).
     """
     by = list(by)
-    long = (
+    long = materialize(
         df.select(*by, *[F.col(v).cast("double").alias(v) for v in variables])
         .unpivot(by, list(variables), "variable", "x")
-        .filter(F.col("x").isNotNull() & ~F.isnan("x"))
+        .filter(F.col("x").isNotNull() & ~F.isnan("x")),
+        "distribution_long",
     )
     keys = by + ["variable"]
-    stats = long.groupBy(*keys).agg(
+    moments = long.groupBy(*keys).agg(
         F.count("*").alias("n"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),
         F.min("x").alias("min"),
-        F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"),
         F.max("x").alias("max"),
     )
-    stats = stats.select(
-        *keys, "n", "mean", "std", "min",
-        F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"), F.col("qs")[2].alias("q3"), "max",
+    quartiles = grouped_quantiles(long, keys, "x", [0.25, 0.5, 0.75]).select(
+        *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
+    stats = moments.join(quartiles, keys).select(*keys, "n", "mean", "std", "min", "q1", "median", "q3", "max")
     iqr = F.col("q3") - F.col("q1")
     fences = stats.select(*keys, (F.col("q1") - 1.5 * iqr).alias("lo"), (F.col("q3") + 1.5 * iqr).alias("hi"))
     x = F.col("x")
     ends = (
-        long.join(fences, keys)
+        long.join(sized_broadcast(fences), keys)
         .groupBy(*keys)
         .agg(
             F.min(F.when(x >= F.col("lo"), x)).alias("whisker_lo"),

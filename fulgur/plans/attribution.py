@@ -19,7 +19,8 @@ from fulgur.operators.sampling import sample_keys
 from fulgur.operators.summaries import welch_columns
 from fulgur.plans.scoring import val_threshold
 from fulgur.schema import KEY, LEVEL_VARS, POINT, SETTING_VARS
-from fulgur.session import scratch_path
+from fulgur.operators.ranking import grouped_quantiles
+from fulgur.session import materialize, scratch_path
 from fulgur.sources.tables import Tables
 
 
@@ -194,17 +195,19 @@ def attribution_long(spark: SparkSession, data_dir: str, threshold: float | None
 def profile_bands(spark: SparkSession, data_dir: str, band: str = "q50", threshold: float | None = None) -> DataFrame:
     """Median and inner band of raw values and relative attributions per cohort, variable, level."""
     lo, hi = {"q50": (0.25, 0.75), "q90": (0.05, 0.95)}[band]
-    long = attribution_long_table(Tables(spark, data_dir), threshold)
-    probs = F.array(F.lit(lo), F.lit(0.5), F.lit(hi))
-    agg = long.groupBy("cohort", "variable", "level").agg(
-        F.count("*").alias("n"),
-        F.percentile(F.col("value").cast("double"), probs).alias("v"),
-        F.percentile(F.col("relval"), probs).alias("r"),
+    keys = ["cohort", "variable", "level"]
+    long = materialize(attribution_long_table(Tables(spark, data_dir), threshold), "attribution_long")
+    counts = long.groupBy(*keys).agg(F.count("*").alias("n"))
+    probs = [lo, 0.5, hi]
+    value = grouped_quantiles(long, keys, "value", probs).select(
+        *keys, F.col("q0").alias("value_lo"), F.col("q1").alias("value_med"), F.col("q2").alias("value_hi")
     )
-    return agg.select(
-        "cohort", "variable", "level", "n",
-        F.col("v")[0].alias("value_lo"), F.col("v")[1].alias("value_med"), F.col("v")[2].alias("value_hi"),
-        F.col("r")[0].alias("rel_lo"), F.col("r")[1].alias("rel_med"), F.col("r")[2].alias("rel_hi"),
+    rel = grouped_quantiles(long, keys, "relval", probs).select(
+        *keys, F.col("q0").alias("rel_lo"), F.col("q1").alias("rel_med"), F.col("q2").alias("rel_hi")
+    )
+    # All three have one row per cohort, variable and level; a group without values gets nulls.
+    return counts.join(value, keys, "left").join(rel, keys, "left").select(
+        *keys, "n", "value_lo", "value_med", "value_hi", "rel_lo", "rel_med", "rel_hi"
     )
 
 
@@ -217,12 +220,15 @@ def cloud_geometry(spark: SparkSession, data_dir: str, threshold: float | None =
     cases = cohorts.join(surface, POINT, "inner").filter(F.col("cbh").isNotNull() & F.col("cth").isNotNull())
     cases = cases.dropDuplicates(KEY + ["cohort"])
     depth = F.col("cth").cast("double") - F.col("cbh").cast("double")
-    return cases.groupBy("cohort").agg(
-        F.count("*").alias("cases"),
-        F.median(F.col("cbh").cast("double")).alias("cbh_median"),
-        F.median(F.col("cth").cast("double")).alias("cth_median"),
-        F.median(depth).alias("depth_median"),
-    )
+    counts = cases.groupBy("cohort").agg(F.count("*").alias("cases"))
+    measures = cases.select(
+        "cohort", F.col("cbh").cast("double").alias("cbh"), F.col("cth").cast("double").alias("cth"), depth.alias("depth")
+    ).unpivot(["cohort"], ["cbh", "cth", "depth"], "measure", "x")
+    medians = grouped_quantiles(measures, ["cohort", "measure"], "x", [0.5])
+    wide = medians.groupBy("cohort").agg(*[
+        F.max(F.when(F.col("measure") == m, F.col("q0"))).alias(f"{m}_median") for m in ("cbh", "cth", "depth")
+    ])
+    return counts.join(wide, "cohort", "left").select("cohort", "cases", "cbh_median", "cth_median", "depth_median")
 
 
 def profile_sums(tables: Tables, threshold: float | None = None) -> DataFrame:
@@ -240,12 +246,15 @@ def quantile_contrast(spark: SparkSession, data_dir: str, threshold: float | Non
     """Median profile sum of hits against the third quartile of correct rejections."""
     sums = profile_sums(Tables(spark, data_dir), threshold)
     long = sums.unpivot(["outcome"], LEVEL_VARS, "variable", "s")
-    tp = long["outcome"].isin("TP_LC", "TP_VC")
-    tn = long["outcome"] == "TN"
-    out = long.groupBy("variable").agg(
-        F.percentile(F.when(tp, F.col("s")), 0.5).alias("tp_median"),
-        F.percentile(F.when(tn, F.col("s")), 0.75).alias("tn_q75"),
+    cls = F.when(long["outcome"].isin("TP_LC", "TP_VC"), "tp").when(long["outcome"] == "TN", "tn")
+    classed = long.select("variable", cls.alias("cls"), "s").filter(F.col("cls").isNotNull())
+    q = grouped_quantiles(classed, ["variable", "cls"], "s", [0.5, 0.75])
+    out = q.groupBy("variable").agg(
+        F.max(F.when(F.col("cls") == "tp", F.col("q0"))).alias("tp_median"),
+        F.max(F.when(F.col("cls") == "tn", F.col("q1"))).alias("tn_q75"),
     )
+    # Every variable of a case shows up, also when one class has no values for it.
+    out = long.select("variable").distinct().join(out, "variable", "left")
     return out.withColumn("exceeds", F.col("tp_median") > F.col("tn_q75"))
 
 

@@ -154,3 +154,27 @@ def test_ordinal_bits_round_trip(spark):
         assert r["back"] == r["c"]
     scored = spark.createDataFrame([([0.9, 0.2, 0.8],), ([0.1, 0.9, 0.9],), ([0.7, 0.6, 0.51],)], "p array<double>")
     assert [r[0] for r in scored.select(ordinal_decode("p")).collect()] == [1, 0, 3]
+
+
+def test_cloud_geometry_by_brute_force(spark, folder):
+    got = {r["cohort"]: r for r in attribution.cloud_geometry(spark, folder).collect()}
+    cols, rows = duck_rows(reference_sql("stacked_cohorts"), folder)
+    cohorts = pd.DataFrame(rows, columns=cols)
+    cohorts = cohorts[cohorts["scheme"] == "vartype_grouped"]
+    _, sf = duck_rows("SELECT DISTINCT ts, longitude, latitude, cbh, cth FROM surface_fields", folder)
+    heights = {(t, float(a), float(b)): (c, d) for t, a, b, c, d in sf}
+    want = {}
+    for r in cohorts.drop_duplicates(KEY + ["cohort"]).itertuples(index=False):
+        ts = pd.Timestamp(year=r.year, month=r.month, day=r.day, hour=r.hour).to_pydatetime()
+        h = heights.get((ts, float(r.longitude), float(r.latitude)))
+        if h is None or h[0] is None or h[1] is None or math.isnan(h[0]) or math.isnan(h[1]):
+            continue
+        want.setdefault(r.cohort, []).append(h)
+    assert set(got) == set(want)
+    for c, hs in want.items():
+        cbh = np.array([float(a) for a, _ in hs])
+        cth = np.array([float(b) for _, b in hs])
+        assert got[c]["cases"] == len(hs)
+        assert got[c]["cbh_median"] == pytest.approx(np.median(cbh), rel=1e-6)
+        assert got[c]["cth_median"] == pytest.approx(np.median(cth), rel=1e-6)
+        assert got[c]["depth_median"] == pytest.approx(np.median(cth - cbh), rel=1e-6)

@@ -122,3 +122,26 @@ def test_exact_quantile_of_a_hot_value_needs_no_sort(spark):
     for f in (0.2, 0.5, 0.61, 0.9):
         got = exact_quantiles(df, "g", "v", {"b": f}, single_task_rows=100)
         assert got["b"] == pytest.approx(np.quantile(b, f), abs=1e-12)
+
+
+@pytest.mark.parametrize("accuracy", [10_000, 50])
+def test_grouped_quantiles_match_numpy(spark, accuracy):
+    from fulgur.operators.ranking import grouped_quantiles
+
+    rng = np.random.default_rng(12)
+    groups = {
+        ("a", 1): np.round(rng.normal(0, 1, 5000), 3),
+        ("a", 2): np.concatenate([np.full(3000, 7.0), rng.uniform(0, 10, 1000)]),  # a hot value
+        ("b", 1): np.array([4.0]),
+        ("b", 2): np.array([1.0, 3.0]),
+    }
+    rows = [(g, h, float(x)) for (g, h), xs in groups.items() for x in xs]
+    rows += [("a", 1, None), ("b", 2, float("nan")), ("c", 9, None)]  # nulls and NaN are skipped
+    df = spark.createDataFrame(rows, "g string, h int, x double").repartition(6)
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.999, 1.0]
+    got = {(r["g"], r["h"]): r for r in grouped_quantiles(df, ["g", "h"], "x", probs, accuracy=accuracy).collect()}
+    assert set(got) == set(groups)
+    for key, xs in groups.items():
+        assert got[key]["n"] == len(xs)
+        for j, p in enumerate(probs):
+            assert got[key][f"q{j}"] == pytest.approx(np.quantile(xs, p), abs=1e-12), (key, p)
