@@ -224,7 +224,13 @@ def top_n_per_group(
 
 
 def grouped_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10_000
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    accuracy: int = 10_000,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+    written: bool = False,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group, at several probabilities.
 
@@ -232,12 +238,17 @@ def grouped_quantiles(
     values. Positions are ``(n - 1) * p`` over the group's sorted non-null, non-NaN values, as
     NumPy's default ('linear') definition.
 
-    No group is gathered in one task, however large. An approximate quantile at ``p -/+ margin``
-    brackets each wanted rank (its rank error is at most ``n / accuracy``); one pass then counts
-    the rows below each bracket and reduces the rows inside it to distinct values with counts, so
-    a hot repeated value becomes one row; the wanted ranks are read from those small tables. A
-    bracket that misses its rank (not expected within the approximation's guarantee) is widened
-    and the pass repeated, up to the whole value range.
+    No group is gathered in one task, however large. Groups of at most ``single_task_rows`` values
+    use Spark's exact ``percentile`` (its buffer holds the group's distinct values with counts).
+    For larger groups an approximate quantile at ``p -/+ margin`` brackets each wanted rank (its
+    rank error is at most ``n / accuracy``); one pass then counts the rows below each bracket and
+    reduces the rows inside it to distinct values with counts, so a hot repeated value becomes one
+    row; the wanted ranks are read from those small tables. A bracket that misses its rank (not
+    expected within the approximation's guarantee) is widened and the pass repeated, up to the
+    whole value range.
+
+    The projected input is written once to the shared folder, as several passes read it; pass
+    ``written=True`` when ``df`` is already a written table.
     """
     from fulgur.session import materialize
 
@@ -246,12 +257,26 @@ def grouped_quantiles(
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    if not written:
+        vals = materialize(vals, "quantile_input")
+    sizes = vals.groupBy(*keys).agg(F.count("*").alias("n"))
+    large = sizes.filter(F.col("n") > single_task_rows).select(*keys)
+    # At most (rows / single_task_rows) groups are large: a bounded table.
+    n_large = large.count()
+    exact = F.percentile("_v", F.array(*[F.lit(p) for p in probs]))
+    small_rows = vals if n_large == 0 else vals.join(F.broadcast(large), keys, "left_anti")
+    small = small_rows.groupBy(*keys).agg(F.count("*").alias("n"), exact.alias("_q")).select(
+        *keys, "n", *[F.col("_q")[j].alias(f"q{j}") for j in range(len(probs))]
+    )
+    if n_large == 0:
+        return small
+    big_rows = vals.join(F.broadcast(large), keys, "left_semi")
     margin = 3.0 / accuracy
     while True:
-        result = materialize(_bracketed_quantiles(vals, keys, probs, accuracy, margin), "quantiles")
+        result = materialize(_bracketed_quantiles(big_rows, keys, probs, accuracy, margin), "quantiles")
         missed = result.filter(" OR ".join(f"q{j} IS NULL" for j in range(len(probs)))).limit(1).count()
         if missed == 0 or margin >= 1.0:
-            return result
+            return small.unionByName(result)
         margin = min(1.0, margin * 16)
 
 

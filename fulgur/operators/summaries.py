@@ -34,7 +34,7 @@ def distribution_summary(df: DataFrame, by: Sequence[str], variables: Sequence[s
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
-    quartiles = grouped_quantiles(long, keys, "x", [0.25, 0.5, 0.75]).select(
+    quartiles = grouped_quantiles(long, keys, "x", [0.25, 0.5, 0.75], written=True).select(
         *keys, F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     stats = moments.join(quartiles, keys).select(*keys, "n", "mean", "std", "min", "q1", "median", "q3", "max")

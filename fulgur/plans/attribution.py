@@ -198,15 +198,17 @@ def profile_bands(spark: SparkSession, data_dir: str, band: str = "q50", thresho
     keys = ["cohort", "variable", "level"]
     long = materialize(attribution_long_table(Tables(spark, data_dir), threshold), "attribution_long")
     counts = long.groupBy(*keys).agg(F.count("*").alias("n"))
-    probs = [lo, 0.5, hi]
-    value = grouped_quantiles(long, keys, "value", probs).select(
-        *keys, F.col("q0").alias("value_lo"), F.col("q1").alias("value_med"), F.col("q2").alias("value_hi")
+    both = long.select(*keys, F.col("value").cast("double").alias("value"), "relval").unpivot(
+        keys, ["value", "relval"], "measure", "x"
     )
-    rel = grouped_quantiles(long, keys, "relval", probs).select(
-        *keys, F.col("q0").alias("rel_lo"), F.col("q1").alias("rel_med"), F.col("q2").alias("rel_hi")
-    )
-    # All three have one row per cohort, variable and level; a group without values gets nulls.
-    return counts.join(value, keys, "left").join(rel, keys, "left").select(
+    q = grouped_quantiles(both, [*keys, "measure"], "x", [lo, 0.5, hi], written=True)
+    bands = q.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("measure") == m, F.col(f"q{j}"))).alias(f"{name}_{part}")
+        for m, name in (("value", "value"), ("relval", "rel"))
+        for j, part in enumerate(("lo", "med", "hi"))
+    ])
+    # A group without any non-null value has no quantile row and gets nulls.
+    return counts.join(bands, keys, "left").select(
         *keys, "n", "value_lo", "value_med", "value_hi", "rel_lo", "rel_med", "rel_hi"
     )
 

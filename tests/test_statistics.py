@@ -124,8 +124,8 @@ def test_exact_quantile_of_a_hot_value_needs_no_sort(spark):
         assert got["b"] == pytest.approx(np.quantile(b, f), abs=1e-12)
 
 
-@pytest.mark.parametrize("accuracy", [10_000, 50])
-def test_grouped_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,single_task_rows", [(10_000, 10**9), (10_000, 100), (50, 100)])
+def test_grouped_quantiles_match_numpy(spark, accuracy, single_task_rows):
     from fulgur.operators.ranking import grouped_quantiles
 
     rng = np.random.default_rng(12)
@@ -139,7 +139,8 @@ def test_grouped_quantiles_match_numpy(spark, accuracy):
     rows += [("a", 1, None), ("b", 2, float("nan")), ("c", 9, None)]  # nulls and NaN are skipped
     df = spark.createDataFrame(rows, "g string, h int, x double").repartition(6)
     probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = {(r["g"], r["h"]): r for r in grouped_quantiles(df, ["g", "h"], "x", probs, accuracy=accuracy).collect()}
+    got = {(r["g"], r["h"]): r for r in grouped_quantiles(df, ["g", "h"], "x", probs, accuracy=accuracy,
+                                                                     single_task_rows=single_task_rows).collect()}
     assert set(got) == set(groups)
     for key, xs in groups.items():
         assert got[key]["n"] == len(xs)
