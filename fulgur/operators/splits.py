@@ -64,9 +64,11 @@ def holdout(df: DataFrame, test_year: int, group: str = "daysim", fraction: floa
 def write_splits(df: DataFrame, out_dir: str) -> None:
     """Each split in its own Parquet folder ``<out_dir>/split=<name>``, partitioned by year and
     hour inside it, all in one write; any split folder can be read alone."""
-    # Range partitioning on the folder columns gives each task a contiguous run of folders, so
-    # every folder receives few, large files instead of one file from every task.
-    ordered = df.repartitionByRange("split", "year", "hour")
+    # Range partitioning led by the folder columns gives each task a contiguous run of rows, so
+    # every folder receives few, large files instead of one file from every task. The day and
+    # cell after them let one folder's rows span several tasks: there are only a few hundred
+    # folders, far fewer than the tasks a large table needs.
+    ordered = df.repartitionByRange("split", "year", "hour", "daysim", "longitude", "latitude")
     ordered.write.mode("overwrite").partitionBy("split", "year", "hour").parquet(out_dir)
 
 

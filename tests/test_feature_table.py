@@ -119,3 +119,20 @@ def test_streamed_table_equals_batch_table_and_survives_restart(spark, table, fo
         assert len(got) == len(want)
         pd.testing.assert_frame_equal(got.astype(object).where(got.notna(), None),
                                       want.astype(object).where(want.notna(), None), check_dtype=False)
+
+
+def test_feature_splits_hold_out_the_year_and_keep_days_whole(spark, table, folder):
+    out = scratch_path(spark, "feature-splits-test")
+    got = gridded.feature_splits(spark, folder, out_dir=out).toPandas()
+    assert len(got) == len(table)
+    assert not got.duplicated(["longitude", "latitude", "year", "month", "day", "hour"]).any()
+    test_year = table["year"].max()
+    assert ((got["split"] == "test") == (got["year"] == test_year)).all()
+    rest = got[got["year"] != test_year]
+    per_day = rest.groupby("daysim")["split"].nunique()
+    assert (per_day == 1).all()
+    n_days = rest["daysim"].nunique()
+    assert rest.groupby("daysim")["split"].first().eq("val").sum() == math.ceil(0.2 * n_days)
+    # Each split is a folder of its own, readable alone and partitioned by year and hour.
+    alone = spark.read.parquet(f"{out}/split=test")
+    assert {"year", "hour"} <= set(alone.columns) and alone.count() == int((got["split"] == "test").sum())
