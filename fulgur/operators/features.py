@@ -104,6 +104,13 @@ def with_heights(rows: DataFrame, require: Sequence[str]) -> DataFrame:
     return integrate_heights(staged, part, is_level_row=src == "ml")
 
 
+# Columns of the cell-hour feature table, in order.
+CELL_HOUR_COLUMNS = [
+    *KEY, "ts", *LEVEL_VARS, "geoh", "pres", *SURFACE_VARS, "flash", "topography", "dayofyear", "daysim",
+    "flash_windowed_sum", "flash_windowed_max",
+]
+
+
 def cell_hour_features(tables: Tables, months: Sequence[tuple[int, int]] | None = None) -> DataFrame:
     """One row per cell-hour present in all four sources, with profiles, surface fields,
     topography, calendar fields and windowed flash labels."""
@@ -138,10 +145,7 @@ def cell_hour_features(tables: Tables, months: Sequence[tuple[int, int]] | None
         }
     )
     table = windowed_labels(table, partition=CELL_MONTH_INDEX)
-    return table.select(
-        *KEY, "ts", *fields, *SURFACE_VARS, "flash", "topography", "dayofyear", "daysim",
-        "flash_windowed_sum", "flash_windowed_max",
-    )
+    return table.select(*CELL_HOUR_COLUMNS)
 
 
 def vertical_coordinates(tables: Tables) -> DataFrame:

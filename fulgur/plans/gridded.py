@@ -81,9 +81,19 @@ def vertical_coordinates(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
-def cell_hour_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The central cell-hour feature table over all months."""
-    return features.cell_hour_features(Tables(spark, data_dir))
+def cell_hour_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The central cell-hour feature table over all months, built into a Parquet table.
+
+    Months missing from any source are reported first. The table is written month by month,
+    partitioned by year and month under ``out_dir`` (by default a fresh folder under the shared
+    folder); a rerun replaces a month's rows and a stopped build resumes with the months left.
+    Returns the stored table.
+    """
+    from fulgur.plans.ingest import build_cell_hours
+
+    out = out_dir or scratch_path(spark, "cell_hour_features")
+    stored = build_cell_hours(spark, data_dir, out)
+    return stored.select(*features.CELL_HOUR_COLUMNS)
 
 
 def normalized_features(spark: SparkSession, data_dir: str, method: str = "minmax") -> DataFrame:

@@ -136,3 +136,16 @@ def test_feature_splits_hold_out_the_year_and_keep_days_whole(spark, table, fold
     # Each split is a folder of its own, readable alone and partitioned by year and hour.
     alone = spark.read.parquet(f"{out}/split=test")
     assert {"year", "hour"} <= set(alone.columns) and alone.count() == int((got["split"] == "test").sum())
+
+
+def test_month_rebuild_replaces_rows_and_resume_skips_finished_months(spark, table, folder):
+    out = scratch_path(spark, "cell-hours-build-test")
+    first = ingest.build_cell_hours(spark, folder, out).count()
+    assert first == len(table)
+    months = sorted(ingest.done_months(spark, out))
+    # Rebuilding one month replaces its rows; resuming finds every month done and writes nothing.
+    again = ingest.build_cell_hours(spark, folder, out, months=months[:1], redo=True).count()
+    resumed = ingest.build_cell_hours(spark, folder, out).count()
+    assert again == first == resumed
+    stored = spark.read.parquet(f"{out}/table")
+    assert stored.dropDuplicates(["longitude", "latitude", "year", "month", "day", "hour"]).count() == first
