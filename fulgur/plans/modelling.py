@@ -96,7 +96,9 @@ def train_ordinal_network(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def ordinal_test_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         config: NetworkConfig | None = None) -> DataFrame:
-    """Test rows scored by the ordinal network as decoded counts 0-3."""
+    """Test cell-hours scored by the network trained on the three cumulative bits of the windowed
+    flash count (epoch with the lowest validation loss), decoded to counts 0-3: the leading run
+    of bits above 0.5."""
     cfg = replace(config or NetworkConfig(max_epochs=JOB_EPOCHS), mode=2)
     history, inputs, out = train(spark, data_dir, out_dir, cfg)
     chosen = network.best_epoch(history, "val_loss")
