@@ -34,7 +34,7 @@ def layer_coefficients(hybrid: DataFrame) -> DataFrame:
 
 
 def second_step_geopotential(geopotential: DataFrame) -> DataFrame:
-    """Surface geopotential per cell from its second time step (the invariant field's reference)."""
+    """Surface geopotential per cell from its second time step, the one used for the invariant field."""
     steps = [r[0] for r in geopotential.select("ts").distinct().orderBy("ts").limit(2).collect()]
     if not steps:
         return geopotential.select("longitude", "latitude", "z").limit(0)
