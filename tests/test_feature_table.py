@@ -149,3 +149,36 @@ def test_month_rebuild_replaces_rows_and_resume_skips_finished_months(spark, tab
     assert again == first == resumed
     stored = spark.read.parquet(f"{out}/table")
     assert stored.dropDuplicates(["longitude", "latitude", "year", "month", "day", "hour"]).count() == first
+
+
+def test_normalized_features_by_brute_force(spark, table, folder):
+    got = gridded.normalized_features(spark, folder).toPandas()
+    assert len(got) == len(table)
+    settings = ["longitude", "latitude", "hour", "dayofyear", "topography"]
+    bounds = {}
+    for v in LEVEL_VARS:
+        vals = np.concatenate([np.asarray([np.nan if x is None else x for x in arr], dtype=float)
+                               for arr in table[v]])
+        bounds[v] = (np.nanmin(vals), np.nanmax(vals))
+    for v in settings:
+        col = table[v].astype(float)
+        bounds[v] = (col.min(), col.max())
+    by_key = table.set_index(["longitude", "latitude", "year", "month", "day", "hour"], drop=False)
+    for r in got.sample(n=min(len(got), 60), random_state=3).itertuples(index=False):
+        row = by_key.loc[(r.longitude, r.latitude, r.year, r.month, r.day, r.hour)]
+        want = []
+        for v in LEVEL_VARS:
+            lo, hi = bounds[v]
+            want += [None if x is None or np.isnan(x) else (x - lo) / (hi - lo) for x in row[v]]
+        for v in settings:
+            lo, hi = bounds[v]
+            x = row[v]
+            want.append(None if pd.isna(x) else (float(x) - lo) / (hi - lo) if hi != lo else None)
+        assert len(r.features) == 671
+        for g, w in zip(r.features, want):
+            if w is None:
+                assert g is None or np.isnan(g)
+            else:
+                assert g == pytest.approx(w, rel=1e-5, abs=1e-6)
+        label = [None if x is None or np.isnan(x) else float(x) for x in r.label]
+        assert label == ([None] if pd.isna(row["flash"]) else [float(row["flash"])])
