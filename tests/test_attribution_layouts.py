@@ -178,3 +178,28 @@ def test_cloud_geometry_by_brute_force(spark, folder):
         assert got[c]["cbh_median"] == pytest.approx(np.median(cbh), rel=1e-6)
         assert got[c]["cth_median"] == pytest.approx(np.median(cth), rel=1e-6)
         assert got[c]["depth_median"] == pytest.approx(np.median(cth - cbh), rel=1e-6)
+
+
+def test_ranked_contributions_by_brute_force(spark, folder):
+    got = attribution.ranked_contributions(spark, folder, n=25, seed=4).toPandas()
+    cols, rows = duck_rows(reference_sql("stacked_cohorts"), folder)
+    cohorts = pd.DataFrame(rows, columns=cols)
+    hits = cohorts[(cohorts["scheme"] == "confmat") & cohorts["cohort"].isin([0, 1])]
+    hit_ids = {"_".join(str(x) for x in (float(r.longitude), float(r.latitude), r.year, r.month, r.day, r.hour)) + "_"
+               for r in hits.itertuples(index=False)}
+    gcols, grows = duck_rows(reference_sql("group_attribution"), folder)
+    groups = pd.DataFrame(grows, columns=gcols)
+    groups["case_id"] = [
+        "_".join(str(x) for x in (float(r.longitude), float(r.latitude), r.year, r.month, r.day, r.hour)) + "_"
+        for r in groups.itertuples(index=False)
+    ]
+    by_id = groups.set_index("case_id")
+    assert len(got) == min(25, len(hit_ids))
+    assert list(got["rank"]) == list(range(1, len(got) + 1))
+    assert got["case_id"].is_unique and set(got["case_id"]) <= hit_ids
+    for r in got.itertuples(index=False):
+        g = by_id.loc[r.case_id]
+        assert r.cloud == pytest.approx(g["cloud"], rel=1e-6)
+        assert r.other == pytest.approx(g["total"] - g["cloud"] - g["mass"] - g["wind"], rel=1e-6, abs=1e-9)
+    order = list(zip(-got["cloud"], -got["mass"], -got["wind"]))
+    assert order == sorted(order)
