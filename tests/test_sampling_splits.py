@@ -94,3 +94,20 @@ def test_trim_leaves_whole_batches(spark, n):
     assert key_set(got, ["k"]) <= key_set(df, ["k"])
     again = splits.trim_to_multiple(df.repartition(5), ["k"], m=1024, seed=6)
     assert key_set(again, ["k"]) == key_set(got, ["k"])
+
+
+@pytest.mark.parametrize("n", [7, 50, 280])
+def test_threshold_sample_equals_ranked_sample(classed, n):
+    ranked = sampling.sample_capped(classed, "outcome", ["id", "outcome"], n=n, seed=3)
+    cut = sampling.sample_by_threshold(classed, "outcome", ["id", "outcome"], n=n, seed=3)
+    coarse = sampling.sample_by_threshold(classed, "outcome", ["id", "outcome"], n=n, seed=3, accuracy=20)
+    want = key_set(ranked, ["id", "outcome"])
+    assert key_set(cut, ["id", "outcome"]) == want
+    assert key_set(coarse, ["id", "outcome"]) == want
+    assert cut.count() == ranked.count() == coarse.count()
+
+
+def test_balanced_sample_of_large_classes_uses_threshold_path(classed):
+    a = sampling.sample_balanced(classed, "outcome", ["id", "outcome"], seed=2)
+    b = sampling.sample_balanced(classed, "outcome", ["id", "outcome"], seed=2, ranked_rows=1)
+    assert key_set(a, ["id", "outcome"]) == key_set(b, ["id", "outcome"])
