@@ -68,36 +68,37 @@ def histogram(df: DataFrame, column: str, by: Sequence[str] = (), bins: int = 50
 def kernel_density(df: DataFrame, by: str, column: str, points: int = 100) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on a regular grid per group.
 
-    Groups with fewer than two distinct values are left out. The grid (groups x points rows) is a
-    small table built from per-group statistics and broadcast; each value then contributes to the
-    ``points`` grid positions of its group and the kernel values are averaged per position.
+    Groups with fewer than two distinct values (minimum equal to maximum) are left out. Values are
+    first reduced to distinct values with their counts, so repeated scores are evaluated once.
+    The grid (groups x points rows) is a small table built from per-group statistics and
+    broadcast; each distinct value then contributes its count times the kernel to the ``points``
+    grid positions of its group, and the sums are divided by the group's row count.
     """
     x = F.col(column).cast("double")
+    values = df.select(by, x.alias("s")).filter(F.col("s").isNotNull() & ~F.isnan("s"))
     stats = (
-        df.filter(x.isNotNull())
-        .groupBy(by)
+        values.groupBy(by)
         .agg(
             F.count("*").alias("n"),
-            F.stddev_samp(x).alias("sd"),
-            F.min(x).alias("lo"),
-            F.max(x).alias("hi"),
-            F.count_distinct(x).alias("distinct"),
+            F.stddev_samp("s").alias("sd"),
+            F.min("s").alias("lo"),
+            F.max("s").alias("hi"),
         )
-        .filter(F.col("distinct") >= 2)
+        .filter(F.col("lo") < F.col("hi"))
         .select(by, "n", "lo", "hi", (F.col("sd") * F.pow(F.col("n").cast("double"), -0.2)).alias("h"))
     )
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     grid = stats.select(
-        by, "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    ).select(by, "h", "point", (F.col("lo") + F.col("point") * step).alias("x"))
-    vals = df.select(by, x.alias("s")).filter(F.col("s").isNotNull())
+        by, "n", "lo", "hi", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
+    ).select(by, "n", "h", "point", (F.col("lo") + F.col("point") * step).alias("x"))
+    distinct = values.groupBy(by, "s").agg(F.count("*").alias("c"))
     u = (F.col("x") - F.col("s")) / F.col("h")
     kernel = F.exp(-u * u / 2.0) / (F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
     # The grid has (groups x points) rows, a size fixed by the number of classes.
     return (
-        vals.join(F.broadcast(grid), by)
+        distinct.join(F.broadcast(grid), by)
         .groupBy(by, "point", "x")
-        .agg(F.avg(kernel).alias("density"))
+        .agg((F.sum(F.col("c") * kernel) / F.first("n")).alias("density"))
         .select(by, "point", "x", "density")
     )
 
