@@ -100,3 +100,65 @@ def test_explain_rows_add_up_per_cell(spark):
         total = sum(sum(r[f"{v}_shapval"]) for v in ["ciwc", "clwc", "crwc", "cswc", "q", "t", "u", "v", "w"])
         total += sum(r[f"{v}_shapval"] for v in ["longitude", "latitude", "hour", "dayofyear", "topography"])
         assert total == pytest.approx(r["logit"] - r["shap_base_value"], abs=1e-3)
+
+
+def test_scored_layers_agree_with_the_weights(spark):
+    cfg = NetworkConfig(hidden=(8, 4), dropout=0.3)
+    vec = mlp.init(cfg.shapes(), 9)
+    params = mlp.unpack(vec, cfg.shapes())
+    rows = synthetic_rows(spark, 50, 5)
+    inputs = {tuple(r[k] for k in KEY): r["features"] for r in rows.collect()}
+    got = network.score(rows, vec, cfg, activations=True).collect()
+    assert len(got) == 50
+    for r in got:
+        x = np.asarray(inputs[tuple(r[k] for k in KEY)], dtype=np.float64)[None, :]
+        h1 = mlp.leaky(x @ params[0][0] + params[0][1])
+        h2 = mlp.leaky(h1 @ params[1][0] + params[1][1])
+        z = float((h2 @ params[2][0] + params[2][1])[0, 0])
+        assert np.allclose(r["layer_1"], h1[0], atol=1e-5) and np.allclose(r["layer_2"], h2[0], atol=1e-5)
+        assert r["logit"] == pytest.approx(z, abs=1e-9)
+        assert r["output"] == pytest.approx(1.0 / (1.0 + np.exp(-z)), abs=1e-12)
+
+
+def baseline_rows(spark, n, seed):
+    """Cell-hours whose flash depends on cape, hour and cloud (made up for the test)."""
+    from fulgur.models.additive import SMOOTHS
+
+    rng = np.random.default_rng(seed)
+    data = {c: rng.normal(0, 1, n) for c in SMOOTHS}
+    data["cape"] = rng.gamma(2.0, 500.0, n)
+    hour = rng.integers(0, 24, n)
+    cloudy = rng.random(n) < 0.5
+    z = -3.0 + 2.5 * np.tanh((data["cape"] - 1000.0) / 500.0) + 1.5 * np.cos((hour - 15) * 2 * np.pi / 24) + 1.0 * cloudy
+    flash = (rng.random(n) < 1.0 / (1.0 + np.exp(-z))).astype(float)
+    rows = []
+    for i in range(n):
+        rec = {c: float(data[c][i]) for c in SMOOTHS}
+        rec.update(longitude=float(i % 5) * 0.25, latitude=46.0 + float(i % 3) * 0.25, hour=int(hour[i]),
+                   cbh=1000.0 if cloudy[i] else None, cth=float(data["cth"][i]) if cloudy[i] else None,
+                   flash=float(flash[i]), month=7, day=1 + i % 28)
+        rows.append(rec)
+    return spark.createDataFrame(rows)
+
+
+def auc(scores, labels):
+    order = np.argsort(scores, kind="mergesort")
+    ranks = np.empty(len(scores))
+    ranks[order] = np.arange(1, len(scores) + 1)
+    pos = labels == 1
+    return (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
+
+
+def test_additive_baseline_ranks_held_out_rows_and_reloads(spark):
+    from fulgur.models import additive
+
+    train, test = baseline_rows(spark, 4000, 1), baseline_rows(spark, 2000, 2)
+    model, params = additive.fit(train)
+    pred = additive.predict(model, params, test).select("fit", "flash").toPandas()
+    assert pred["fit"].between(0, 1).all()
+    assert auc(pred["fit"].to_numpy(), pred["flash"].to_numpy()) > 0.75
+    path = scratch_path(spark, "additive-test")
+    additive.save(model, params, path)
+    model2, params2 = additive.load(spark, path)
+    again = additive.predict(model2, params2, test).select("fit").toPandas()
+    assert np.allclose(again["fit"], pred["fit"], atol=1e-12)
