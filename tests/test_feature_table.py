@@ -182,3 +182,43 @@ def test_normalized_features_by_brute_force(spark, table, folder):
                 assert g == pytest.approx(w, rel=1e-5, abs=1e-6)
         label = [None if x is None or np.isnan(x) else float(x) for x in r.label]
         assert label == ([None] if pd.isna(row["flash"]) else [float(row["flash"])])
+
+
+def test_streamed_batches_with_a_late_day_equal_the_batch_table(spark, table, folder, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from pyspark.sql import functions as F
+
+    from fulgur.sources.tables import Tables
+    from fulgur.streaming.incremental import STREAMED, IncrementalCellHours, source_schemas
+
+    tables = Tables(spark, folder)
+    schemas = source_schemas(tables)
+    days = sorted(r[0] for r in spark.read.parquet(f"{folder}/flashes.parquet")
+                  .select(F.to_date("ts")).distinct().collect())
+    late = days[len(days) // 2]
+    sources = {}
+    import pyarrow.compute as pc
+
+    for name in STREAMED:
+        whole = pq.read_table(f"{folder}/{name}.parquet")
+        d = pc.cast(whole["ts"], pa.date32())
+        day = pa.scalar(late, pa.date32())
+        # Files land one per batch: the days before, the days after, and the middle day last.
+        parts = [whole.filter(pc.less(d, day)), whole.filter(pc.greater(d, day)), whole.filter(pc.equal(d, day))]
+        out = tmp_path / name
+        out.mkdir()
+        for i, part in enumerate(parts):
+            pq.write_table(part, out / f"part-{i}.parquet")
+        sources[name] = (str(out), "*.parquet")
+    state = scratch_path(spark, "incremental-batches-test")
+    job = IncrementalCellHours(spark, sources, tables.hybrid_levels(), state, schemas, files_per_batch=1)
+    job.run()
+    got = job.result().toPandas()
+    cols = ["longitude", "latitude", "year", "month", "day", "hour", "flash", "flash_windowed_sum",
+            "flash_windowed_max", "topography"]
+    want = table[cols].sort_values(cols[:6]).reset_index(drop=True)
+    got = got[cols].sort_values(cols[:6]).reset_index(drop=True)
+    assert len(got) == len(want)
+    pd.testing.assert_frame_equal(got.astype(object).where(got.notna(), None),
+                                  want.astype(object).where(want.notna(), None), check_dtype=False)
