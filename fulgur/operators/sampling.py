@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fulgur.operators.ranking import seeded_hash, top_n_per_group
+from fulgur.operators.ranking import seeded_hash, sized_broadcast, top_n_per_group
 
 
 # Up to this many rows per class a sample is a salted, ranked top-n; larger samples are cut at a
@@ -111,5 +111,5 @@ def sample_keys(keys: DataFrame, n: int, seed: int = 1337) -> DataFrame:
 def sample_profiles(levels: DataFrame, keys: Sequence[str], n: int = 1500, seed: int = 1337) -> DataFrame:
     """Chooses ``n`` whole profiles and keeps every level row of each (a semi join)."""
     chosen = sample_keys(levels.select(*keys).distinct(), n, seed)
-    # ``chosen`` holds at most n rows, a bound fixed by the caller.
-    return levels.join(F.broadcast(chosen), list(keys), "left_semi")
+    # ``chosen`` holds at most n rows; n is the caller's, so its size is checked before broadcasting.
+    return levels.join(sized_broadcast(chosen), list(keys), "left_semi")

@@ -19,7 +19,7 @@ from fulgur.operators.sampling import sample_keys
 from fulgur.operators.summaries import welch_columns
 from fulgur.plans.scoring import val_threshold
 from fulgur.schema import KEY, LEVEL_VARS, POINT, SETTING_VARS
-from fulgur.operators.ranking import grouped_quantiles
+from fulgur.operators.ranking import grouped_quantiles, sized_broadcast
 from fulgur.session import materialize, scratch_path
 from fulgur.sources.tables import Tables
 
@@ -96,8 +96,8 @@ def ranked_contributions(spark: SparkSession, data_dir: str, n: int = 100, seed:
     cls, _ = _classified(Tables(spark, data_dir), threshold)
     hits = cls.filter(hit())
     chosen = sample_keys(hits.select(*KEY), n, seed)
-    # ``chosen`` holds at most n keys.
-    picked = hits.join(F.broadcast(chosen), KEY, "left_semi")
+    # ``chosen`` holds at most n keys; n is the caller's, so its size is checked before broadcasting.
+    picked = hits.join(sized_broadcast(chosen), KEY, "left_semi")
     other = F.col("rel_total") - F.col("rel_cloud") - F.col("rel_mass") - F.col("rel_wind")
     ordered = picked.select(
         case_id(*KEY).alias("case_id"), *KEY,
