@@ -27,9 +27,34 @@ def check_coverage(tables: Tables) -> None:
         raise MissingMonths(f"months missing from gridded sources: {listed}")
 
 
+# Cell-hours one build job takes on (about 1.5 billion level rows at 74 levels per cell-hour).
+JOB_CELL_HOURS = 20_000_000
+
+
+def month_sizes(tables: Tables) -> dict[tuple[int, int], int]:
+    """Cell-hours per month, from the flash observations (one row per month)."""
+    rows = tables.raw("flashes", ["ts"]).groupBy(F.year("ts").alias("y"), F.month("ts").alias("m")).count()
+    return {(r["y"], r["m"]): r["count"] for r in rows.collect()}
+
+
 def all_months(tables: Tables) -> list[tuple[int, int]]:
-    rows = tables.raw("flashes", ["ts"]).select(F.year("ts").alias("y"), F.month("ts").alias("m")).distinct()
-    return sorted((r["y"], r["m"]) for r in rows.collect())
+    return sorted(month_sizes(tables))
+
+
+def month_groups(sizes: dict[tuple[int, int], int], months: list[tuple[int, int]],
+                 budget: int = JOB_CELL_HOURS) -> list[list[tuple[int, int]]]:
+    """Consecutive months packed into jobs of at most ``budget`` cell-hours (a larger month alone)."""
+    groups: list[list[tuple[int, int]]] = []
+    size = 0
+    for m in months:
+        n = sizes.get(m, 0)
+        if groups and size + n <= budget:
+            groups[-1].append(m)
+            size += n
+        else:
+            groups.append([m])
+            size = n
+    return groups
 
 
 def done_months(spark: SparkSession, out_dir: str) -> set[tuple[int, int]]:
@@ -54,23 +79,23 @@ def build_cell_hours(
     data_dir: str | None,
     out_dir: str,
     months: list[tuple[int, int]] | None = None,
-    months_per_job: int = 12,
+    job_cell_hours: int = JOB_CELL_HOURS,
     tables: Tables | None = None,
     redo: bool = False,
 ) -> DataFrame:
     """Builds (or resumes building) the feature table in ``out_dir``; returns the stored table.
 
     ``months`` limits the run to some months (default: all); ``redo`` rebuilds them even when
-    already recorded as finished. Months are processed ``months_per_job`` at a time, each group as
-    one Spark job, and recorded when written.
+    already recorded as finished. Consecutive months are packed into Spark jobs of at most
+    ``job_cell_hours`` cell-hours, and each group is recorded when written.
     """
     tables = tables or Tables(spark, data_dir)
     check_coverage(tables)
-    wanted = months or all_months(tables)
+    sizes = month_sizes(tables)
+    wanted = months or sorted(sizes)
     finished = set() if redo else done_months(spark, out_dir)
     pending = [m for m in wanted if m not in finished]
-    for i in range(0, len(pending), months_per_job):
-        group = pending[i : i + months_per_job]
+    for group in month_groups(sizes, pending, job_cell_hours):
         write_months(features.cell_hour_features(tables, group), out_dir)
         spark.createDataFrame(group, "year int, month int").write.mode("append").parquet(f"{out_dir}/_progress")
     return spark.read.parquet(f"{out_dir}/table")

@@ -222,3 +222,13 @@ def test_streamed_batches_with_a_late_day_equal_the_batch_table(spark, table, fo
     assert len(got) == len(want)
     pd.testing.assert_frame_equal(got.astype(object).where(got.notna(), None),
                                   want.astype(object).where(want.notna(), None), check_dtype=False)
+
+
+def test_month_groups_respect_the_budget():
+    sizes = {(2020, 6): 5, (2020, 7): 4, (2020, 8): 9, (2021, 6): 1, (2021, 7): 30}
+    months = sorted(sizes)
+    assert ingest.month_groups(sizes, months, budget=10) == [
+        [(2020, 6), (2020, 7)], [(2020, 8), (2021, 6)], [(2021, 7)]
+    ]
+    assert ingest.month_groups(sizes, months, budget=10**9) == [months]
+    assert ingest.month_groups(sizes, [], budget=10) == []
