@@ -203,3 +203,25 @@ def test_ranked_contributions_by_brute_force(spark, folder):
         assert r.other == pytest.approx(g["total"] - g["cloud"] - g["mass"] - g["wind"], rel=1e-6, abs=1e-9)
     order = list(zip(-got["cloud"], -got["mass"], -got["wind"]))
     assert order == sorted(order)
+
+
+def test_attribution_join_refuses_a_repeated_key_but_not_a_repeated_row(spark, tmp_path):
+    from tests.conftest import data_root
+
+    tiny = str(data_root() / "sf0.001")
+    attr = spark.read.parquet(f"{tiny}/attributions.parquet")
+    scores = spark.read.parquet(f"{tiny}/network_scores.parquet")
+    one = attr.limit(1)
+    # An exact repeat of a row counts once.
+    repeated = tmp_path / "repeated"
+    attr.unionByName(one).write.parquet(str(repeated / "attributions.parquet"))
+    scores.write.parquet(str(repeated / "network_scores.parquet"))
+    got = attribution.attributions_with_scores(spark, str(repeated))
+    assert got.count() == attribution.attributions_with_scores(spark, tiny).count()
+    # The same key with a different output is refused.
+    clashing = tmp_path / "clashing"
+    attr.unionByName(one.withColumn("output", F.col("output") + F.lit(0.125).cast("float"))) \
+        .write.parquet(str(clashing / "attributions.parquet"))
+    scores.write.parquet(str(clashing / "network_scores.parquet"))
+    with pytest.raises(ValueError, match="more than once"):
+        attribution.attributions_with_scores(spark, str(clashing)).collect()
