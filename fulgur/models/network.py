@@ -88,12 +88,22 @@ def _train_partitions(rows: DataFrame, vec: np.ndarray, cfg: NetworkConfig, epoc
 
 
 def _average(parts: DataFrame) -> tuple[np.ndarray, float]:
-    """Row-count weighted mean of the partitions' weights, as a Spark aggregation."""
-    exploded = parts.select("n", F.posexplode("w").alias("i", "w"))
-    avg = exploded.groupBy("i").agg((F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w")).orderBy("i")
-    vec = np.asarray([r["w"] for r in avg.collect()], dtype=np.float64)
-    tot = parts.agg(F.sum("loss"), F.sum("n")).collect()[0]
-    return vec, (tot[0] / tot[1]) if tot[1] else float("nan")
+    """Row-count weighted mean of the partitions' weights, and the mean training loss.
+
+    One Spark aggregation gives both (the loss and row totals ride on element 0), so the
+    epoch's training pass runs once.
+    """
+    exploded = parts.select("n", "loss", F.posexplode("w").alias("i", "w"))
+    first = F.col("i") == 0
+    avg = exploded.groupBy("i").agg(
+        (F.sum(F.col("w") * F.col("n")) / F.sum("n")).alias("w"),
+        F.sum(F.when(first, F.col("loss"))).alias("loss"),
+        F.sum(F.when(first, F.col("n"))).alias("n"),
+    )
+    rows = sorted(avg.collect(), key=lambda r: r["i"])
+    vec = np.asarray([r["w"] for r in rows], dtype=np.float64)
+    total_loss, total_n = (rows[0]["loss"], rows[0]["n"]) if rows else (None, 0)
+    return vec, (total_loss / total_n) if total_n else float("nan")
 
 
 def score(df: DataFrame, vec: np.ndarray, cfg: NetworkConfig, keep: list[str] = KEY, activations: bool = False) -> DataFrame:
