@@ -116,10 +116,13 @@ def attributions_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     left = tables.attributions(KEY + ["output", "shap_base_value"]).dropDuplicates()
     right = tables.raw("network_scores").filter(F.col("split") == "test").dropDuplicates()
-    for name, side in (("attributions", left), ("network scores", right)):
-        dup = side.groupBy(*KEY).count().filter(F.col("count") > 1).limit(1).count()
-        if dup:
-            raise ValueError(f"{name}: a cell-hour key occurs more than once; the join must be one-to-one")
+    # One pass over both sides' keys finds a key that occurs twice on either side.
+    keys = left.select(*KEY, F.lit("attributions").alias("_side")).unionByName(
+        right.select(*KEY, F.lit("network scores").alias("_side"))
+    )
+    dup = keys.groupBy("_side", *KEY).count().filter(F.col("count") > 1).select("_side").limit(1).collect()
+    if dup:
+        raise ValueError(f"{dup[0]['_side']}: a cell-hour key occurs more than once; the join must be one-to-one")
     joined = left.withColumnRenamed("output", "output_left").join(
         right.select(*KEY, F.col("output").alias("output_right"), "target"), KEY, "inner"
     )
