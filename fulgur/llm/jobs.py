@@ -44,7 +44,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes, and when."""
-    return curriculum.assign_positions(_table(spark, folder, "documents")).drop("source").orderBy(F.get("copies", F.lit(0))["position"])
+    return curriculum.assign_positions(_table(spark, folder, "documents")).drop("source").orderBy(F.get("copies", F.lit(0))["position"], "doc_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
