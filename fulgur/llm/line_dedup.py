@@ -3,7 +3,7 @@
 Two lines within ``distance`` edits of each other share at least one of the ``distance + 1`` segments
 that the shorter is cut into, at nearly the same place. Segments are indexed by the line's length,
 and every line probes the lengths and places where a segment of a partner can lie. Lines that meet
-in a segment are compared by a bit-parallel edit distance that gives up outside the allowed band.
+in a segment are compared by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -46,39 +46,42 @@ def probes(length: int, distance: int) -> Iterator[tuple[int, int, int, int]]:
                 yield other, k, start, size
 
 
+def _shared_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def within(a: str, b: str, distance: int) -> bool:
     """Whether two strings are at most ``distance`` edits apart.
 
-    Bit-parallel: a column of the edit table is held as bit vectors of its vertical differences.
+    Only the diagonals of the edit table that can stay within the distance are followed, as the bits
+    of one number for each count of edits. The comparison ends as soon as no diagonal is left.
     """
     if abs(len(a) - len(b)) > distance:
         return False
-    start = 0
-    end = min(len(a), len(b))
-    while start < end and a[start] == b[start]:
-        start += 1
-    tail = 0
-    while tail < end - start and a[len(a) - 1 - tail] == b[len(b) - 1 - tail]:
-        tail += 1
-    a, b = a[start : len(a) - tail], b[start : len(b) - tail]
-    if not a or not b:
-        return max(len(a), len(b)) <= distance
-    masks: dict[str, int] = {}
-    for i, c in enumerate(a):
-        masks[c] = masks.get(c, 0) | 1 << i
-    full, top = (1 << len(a)) - 1, 1 << len(a) - 1
-    up, down, score = full, 0, len(a)
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
+    reached = [((2 << edits) - 1) << distance for edits in range(distance + 1)]
     for j, c in enumerate(b):
-        equal = masks.get(c, 0)
-        diagonal = (((equal & up) + up) ^ up) | equal | down
-        right_up, right_down = down | ~(diagonal | up) & full, up & diagonal
-        score += bool(right_up & top) - bool(right_down & top)
-        if score - (len(b) - 1 - j) > distance:
+        equal = 0
+        for k in range(2 * distance + 1):
+            i = j + k - distance
+            if 0 <= i < len(a) and a[i] == c:
+                equal |= 1 << k
+        step = [reached[0] & equal]
+        for edits in range(1, distance + 1):
+            fewer = reached[edits - 1]
+            step.append(reached[edits] & equal | fewer | fewer >> 1 | step[edits - 1] << 1)
+        reached = step
+        if not any(reached):
             return False
-        right_up = (right_up << 1 | 1) & full
-        right_down = right_down << 1 & full
-        up, down = right_down | ~(diagonal | right_up) & full, right_up & diagonal
-    return score <= distance
+    return bool(reached[distance] >> (len(a) - len(b) + distance) & 1)
 
 
 def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
