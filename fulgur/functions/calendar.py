@@ -9,6 +9,8 @@ day ``d >= 1`` maps to ``d - 1`` and days still split at midnight. The shifted f
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +55,10 @@ def with_calendar(df: DataFrame, ts: str = "ts", epoch: str = EPOCH) -> DataFram
 def timestamp_from_parts(year="year", month="month", day="day", hour="hour") -> Column:
     """Rebuilds the zone-less hourly timestamp from its key parts."""
     return F.make_timestamp_ntz(F.col(year), F.col(month), F.col(day), F.col(hour), F.lit(0), F.lit(0))
+
+
+def constant(value) -> Column:
+    """A literal; a datetime becomes a zone-less timestamp, whatever zone this machine is in."""
+    if isinstance(value, datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fulgur.schema import REGION_LABELS
 
 HIGH_ALTITUDE = 1200.0
 LOW_ALTITUDE = 500.0
@@ -25,10 +24,3 @@ def region(longitude="longitude", latitude="latitude", altitude="altitude") -> C
         .when(north, "NMR")
         .when(alt.isNotNull(), "SMR")
     )
-
-
-def region_label(code: Column) -> Column:
-    pairs = []
-    for k, v in REGION_LABELS.items():
-        pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), code)

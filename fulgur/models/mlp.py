@@ -124,12 +124,15 @@ class Adam:
 
 def train_local(
     x: np.ndarray, y: np.ndarray, vec: np.ndarray, shapes, pos_weight: np.ndarray,
-    batch: int = 1024, lr: float = 1e-3, dropout: float = 0.0, seed: int = 0,
+    batch: int = 1024, lr: float = 1e-3, dropout: float = 0.0, seed: int = 0, opt: Adam | None = None,
 ) -> tuple[np.ndarray, float]:
-    """One pass of mini-batch Adam over the local rows; returns new parameters and loss sum."""
+    """One pass of mini-batch Adam over the local rows; returns new parameters and loss sum.
+
+    Pass ``opt`` to go on with the moments of earlier rows.
+    """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(x))
-    opt = Adam(len(vec), lr)
+    opt = opt or Adam(len(vec), lr)
     loss_sum = 0.0
     k = y.shape[1]
     for start in range(0, len(x), batch):

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -74,11 +74,12 @@ def _train_partitions(rows: DataFrame, vec: np.ndarray, cfg: NetworkConfig, epoc
         batch, lr, dropout, seed = settings
         v = bc.value.copy()
         n, loss = 0, 0.0
+        optimizer = mlp.Adam(len(v), lr)
         for i, pdf in enumerate(batches):
             if len(pdf) == 0:
                 continue
             x, y = _matrix(pdf["features"]), _matrix(pdf["label"])
-            v, part_loss = mlp.train_local(x, y, v, shapes, pw, batch, lr, dropout, seed * 1000003 + epoch * 7919 + i)
+            v, part_loss = mlp.train_local(x, y, v, shapes, pw, batch, lr, dropout, seed * 1000003 + epoch * 7919 + i, optimizer)
             n += len(pdf)
             loss += part_loss
         if n:
@@ -138,7 +139,7 @@ def score(df: DataFrame, vec: np.ndarray, cfg: NetworkConfig, keep: list[str] =
         z = F.col("logits")[0]
         return scored.withColumn("logit", z).withColumn("output", 1.0 / (1.0 + F.exp(-z))).drop("logits")
     probs = F.transform("logits", lambda v: 1.0 / (1.0 + F.exp(-v)))
-    return scored.withColumn("probs", probs).withColumn("output", ordinal_decode("probs").cast("double")).drop("logits")
+    return scored.withColumn("probs", probs).withColumn("output", ordinal_decode("probs").cast("double"))
 
 
 def _val_metrics(val: DataFrame, vec: np.ndarray, cfg: NetworkConfig) -> dict:
@@ -156,7 +157,7 @@ def _val_metrics(val: DataFrame, vec: np.ndarray, cfg: NetworkConfig) -> dict:
     terms = []
     lab = scored.select(
         "_label",
-        F.transform("probs", lambda p: F.log(p / (1 - p))).alias("z"),
+        F.col("logits").alias("z"),
     )
     for k in range(cfg.n_out):
         y, z = F.col("_label")[k].cast("double"), F.col("z")[k]
@@ -187,8 +188,8 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
     vrows = val.filter(F.col("label").isNotNull() & ~F.exists("label", lambda v: v.isNull()))
     n = rows.count()
     # Weights are averaged once per epoch, so each partition needs enough local steps to make
-    # progress: at least LOCAL_BATCHES batches, and no more partitions than task slots.
-    parts = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / (LOCAL_BATCHES * cfg.batch))))
+    # progress: at least LOCAL_BATCHES batches. The cluster's size has no part in the result.
+    parts = max(1, math.ceil(n / (LOCAL_BATCHES * cfg.batch)))
     rows = rows.select("features", "label").repartition(parts).persist()
     vrows = vrows.select("features", "label").persist()
 
@@ -197,7 +198,7 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
             F.struct(F.count_if(F.col("label")[k] < 0.5).alias("neg"), F.count_if(F.col("label")[k] >= 0.5).alias("pos"))
             for k in range(cfg.n_out)
         ]).collect()[0]
-        cfg.pos_weight = [float(c["neg"]) / c["pos"] if c["pos"] else 1.0 for c in counts]
+        cfg = replace(cfg, pos_weight=[float(c["neg"]) / c["pos"] if c["pos"] else 1.0 for c in counts])
 
     history: list[dict] = []
     vec = mlp.init(cfg.shapes(), cfg.seed)

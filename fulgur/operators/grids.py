@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fulgur.functions.calendar import constant
 from fulgur.schema import POINT
 
 STEP = 0.25
@@ -85,7 +86,7 @@ def alignment(sources: dict[str, DataFrame]) -> DataFrame:
     joined = None
     for name, df in sources.items():
         keys = (
-            df.filter((F.col("ts") >= F.lit(bounds[0])) & (F.col("ts") <= F.lit(bounds[1])))
+            df.filter((F.col("ts") >= constant(bounds[0])) & (F.col("ts") <= constant(bounds[1])))
             .select(*POINT)
             .distinct()
             .withColumn(f"in_{name}", F.lit(True))
@@ -108,7 +109,7 @@ def crop_to(df: DataFrame, like: DataFrame, dims: Sequence[str] = ("ts", "longit
     r = like.agg(*[F.min(d).alias(f"lo_{d}") for d in dims], *[F.max(d).alias(f"hi_{d}") for d in dims]).collect()[0]
     pred = None
     for d in dims:
-        p = (F.col(d) >= F.lit(r[f"lo_{d}"])) & (F.col(d) <= F.lit(r[f"hi_{d}"]))
+        p = (F.col(d) >= constant(r[f"lo_{d}"])) & (F.col(d) <= constant(r[f"hi_{d}"]))
         pred = p if pred is None else pred & p
     return df.filter(pred)
 

@@ -56,7 +56,7 @@ def distribution_summary(df: DataFrame, by: Sequence[str], variables: Sequence[s
 def histogram(df: DataFrame, column: str, by: Sequence[str] = (), bins: int = 50, lo: float = 0.0, hi: float = 1.0) -> DataFrame:
     """Counts in ``bins`` equal-width bins over [lo, hi]; the upper end falls in the last bin."""
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col(column).cast("double") - lo) / width).cast("int"), F.lit(bins - 1))
+    b = F.least(F.floor((F.col(column).cast("double") - lo) * bins / (hi - lo)).cast("int"), F.lit(bins - 1))
     return (
         df.filter(F.col(column).isNotNull())
         .groupBy(*by, b.alias("bin"))

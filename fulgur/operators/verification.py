@@ -298,9 +298,8 @@ def f1_threshold(scores: DataFrame, by: Sequence[str] = (), **kw) -> DataFrame:
     """
     by = list(by)
     pts = curve_points(scores, by, **kw)
-    p = F.col("tp") / (F.col("tp") + F.col("fp"))
-    r = F.try_divide(F.col("tp").cast("double"), F.col("pos").cast("double"))
-    f1 = F.when((p + r) > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
+    # One division of whole numbers: equal F1 values then are equal doubles, and ties are exact.
+    f1 = F.coalesce(F.try_divide((2 * F.col("tp")).cast("double"), F.col("tp") + F.col("fp") + F.col("pos")), F.lit(0.0))
     best = F.max_by(F.struct(F.col("score"), F.col("f1")), F.struct(F.col("f1"), -F.col("score")))
     out = pts.withColumn("f1", f1).groupBy(*by).agg(best.alias("b"), F.first("pos").alias("pos"))
     return out.select(

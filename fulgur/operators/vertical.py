@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fulgur.functions.calendar import constant
 from fulgur.functions.profiles import GRAVITY, R_DRY, virtual_temperature
 
 LOWEST_LEVEL = 137
@@ -39,7 +40,7 @@ def second_step_geopotential(geopotential: DataFrame) -> DataFrame:
     if not steps:
         return geopotential.select("longitude", "latitude", "z").limit(0)
     pick = steps[1] if len(steps) > 1 else steps[0]
-    return geopotential.filter(F.col("ts") == F.lit(pick)).select("longitude", "latitude", F.col("z").cast("double").alias("z"))
+    return geopotential.filter(F.col("ts") == constant(pick)).select("longitude", "latitude", F.col("z").cast("double").alias("z"))
 
 
 def with_pressure_terms(rows: DataFrame) -> DataFrame:

@@ -114,7 +114,10 @@ def ranked_contributions(spark: SparkSession, data_dir: str, n: int = 100, seed:
 def attributions_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions joined one-to-one to network test scores; clashing columns suffixed."""
     tables = Tables(spark, data_dir)
-    left = tables.attributions(KEY + ["output", "shap_base_value"]).dropDuplicates()
+    attributions = tables.attributions()
+    # Only rows that agree in every column are repeats; a hash stands for the columns not returned.
+    whole_row = F.xxhash64(*attributions.columns).alias("_row")
+    left = attributions.select(*KEY, "output", "shap_base_value", whole_row).dropDuplicates()
     right = tables.raw("network_scores").filter(F.col("split") == "test").dropDuplicates()
     # One pass over both sides' keys finds a key that occurs twice on either side.
     keys = left.select(*KEY, F.lit("attributions").alias("_side")).unionByName(

@@ -25,9 +25,6 @@ from fulgur.schema import BASELINE_KEY, KEY
 from fulgur.session import materialize, scratch_path, shared_dir
 from fulgur.sources.tables import Tables
 
-# Epoch cap of the named jobs; the configuration allows up to 1000.
-JOB_EPOCHS = 30
-
 
 def labels_for(mode: int):
     if mode == 1:
@@ -81,7 +78,7 @@ def train(spark: SparkSession, data_dir: str, out_dir: str | None, cfg: NetworkC
 def train_network(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   config: NetworkConfig | None = None) -> DataFrame:
     """Trains the lightning classifier with early stopping; one history row per epoch."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS)
+    cfg = config or NetworkConfig()
     history, _, _ = train(spark, data_dir, out_dir, cfg)
     return history
 
@@ -89,7 +86,7 @@ def train_network(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def train_ordinal_network(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           config: NetworkConfig | None = None) -> DataFrame:
     """Trains on the three cumulative bits of the windowed count (epoch chosen by val loss)."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS, mode=2)
+    cfg = config or NetworkConfig(mode=2)
     history, _, _ = train(spark, data_dir, out_dir, replace(cfg, mode=2))
     return history
 
@@ -99,7 +96,7 @@ def ordinal_test_counts(spark: SparkSession, data_dir: str, out_dir: str | None
     """Test cell-hours scored by the network trained on the three cumulative bits of the windowed
     flash count (epoch with the lowest validation loss), decoded to counts 0-3: the leading run
     of bits above 0.5."""
-    cfg = replace(config or NetworkConfig(max_epochs=JOB_EPOCHS), mode=2)
+    cfg = replace(config or NetworkConfig(), mode=2)
     history, inputs, out = train(spark, data_dir, out_dir, cfg)
     chosen = network.best_epoch(history, "val_loss")
     vec = network.load_weights(spark, out, chosen["epoch"])
@@ -109,7 +106,7 @@ def ordinal_test_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def best_epoch(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
     """The epoch with the highest validation MCC (earliest on ties) and its threshold."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS)
+    cfg = config or NetworkConfig()
     history, _, _ = train(spark, data_dir, None, cfg)
     chosen = network.best_epoch(history, "mcc")
     return history.filter(F.col("epoch") == chosen["epoch"])
@@ -118,7 +115,7 @@ def best_epoch(spark: SparkSession, data_dir: str, config: NetworkConfig | None
 def score_test_year(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     config: NetworkConfig | None = None) -> DataFrame:
     """Scores the held-out year with the best epoch; stores predictions and test skill scores."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS)
+    cfg = config or NetworkConfig()
     history, inputs, out = train(spark, data_dir, out_dir, cfg)
     chosen = network.best_epoch(history, "mcc")
     vec = network.load_weights(spark, out, chosen["epoch"])
@@ -135,7 +132,7 @@ def score_test_year(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def hidden_activations(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
     """Each hidden layer's activations per test cell-hour from the trained network."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS)
+    cfg = config or NetworkConfig()
     history, inputs, out = train(spark, data_dir, None, cfg)
     chosen = network.best_epoch(history, "mcc")
     vec = network.load_weights(spark, out, chosen["epoch"])
@@ -146,7 +143,7 @@ def hidden_activations(spark: SparkSession, data_dir: str, config: NetworkConfig
 
 def explain_network(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
     """Attributions of every test-year logit to its 671 inputs against the cell's no-flash rows."""
-    cfg = config or NetworkConfig(max_epochs=JOB_EPOCHS)
+    cfg = config or NetworkConfig()
     history, inputs, out = train(spark, data_dir, None, cfg)
     chosen = network.best_epoch(history, "mcc")
     vec = network.load_weights(spark, out, chosen["epoch"])

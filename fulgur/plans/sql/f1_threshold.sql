@@ -7,8 +7,7 @@ c AS (SELECT split, score,
         sum(fpo) OVER (PARTITION BY split ORDER BY score DESC ROWS UNBOUNDED PRECEDING) AS fp,
         sum(tpo) OVER (PARTITION BY split) AS pos
       FROM d),
-f AS (SELECT split, score, pos, tp / (tp + fp) AS pr, CASE WHEN pos > 0 THEN tp / pos END AS rc FROM c),
-g AS (SELECT split, score, pos, CASE WHEN pr + rc > 0 THEN 2 * pr * rc / (pr + rc) ELSE 0.0 END AS f1 FROM f),
+g AS (SELECT split, score, pos, 2 * tp / (tp + fp + pos) AS f1 FROM c),
 best AS (SELECT split, pos, score, f1, row_number() OVER (PARTITION BY split ORDER BY f1 DESC, score ASC) AS r FROM g)
 SELECT split, CASE WHEN pos = 0 THEN 1.0 ELSE score END AS threshold, CASE WHEN pos = 0 THEN 0.0 ELSE f1 END AS f1
 FROM best WHERE r = 1

@@ -31,12 +31,6 @@ BASELINE_KEY = ["longitude", "latitude", "month", "day", "hour"]
 OUTCOME_CODES = {"TP_LC": 0, "TP_VC": 1, "FN": 2, "FP": 3, "TN": 4, "ERROR": -1}
 
 # Region codes of the domain and their display labels.
-REGION_LABELS = {
-    "HA": "High Alps",
-    "NMR": "Northern Alpine Rim",
-    "SMR": "Southern Alpine Rim",
-    "FL": "Flatland",
-}
 
 EPOCH = "2010-01-01"
 N_FEATURES = len(LEVEL_VARS) * N_LEVELS + len(SETTING_VARS)
