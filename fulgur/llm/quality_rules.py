@@ -24,21 +24,22 @@ SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
-#: Rule -> (value, vote unfit above, vote fit at or below); the rule abstains in between.
+#: Rule -> (value, vote unfit above, vote fit at or below); the rule abstains in between. Most rules
+#: know one defect and say nothing about texts without it: their silence must not outvote the rule
+#: that sees another defect. Only ordinary writing, with few marks among letters and digits, speaks for a text.
 RULES = {
-    "symbols": ("n_symbols / greatest(n_words, 1)", 0.1, 0.02),
-    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.15, 0.02),
-    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.3, 0.05),
-    "word_length": ("abs(word_chars / greatest(n_words, 1) - 6.5)", 4.0, 2.5),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.3, 0.1),
-    "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.3, 0.05),
-    "length": ("1 / greatest(n_words, 1)", 0.04, 0.02),
+    "symbols": ("n_symbols / greatest(n_words, 1)", 0.1, None),
+    "marks": ("1 - n_alphanumeric / greatest(word_chars, 1)", 0.12, 0.08),
+    "repeated_words": ("n_repeat_words / greatest(n_words, 1)", 0.15, None),
+    "repeated_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.3, None),
+    "word_length": ("abs(word_chars / greatest(n_words, 1) - 6.5)", 4.0, None),
+    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.3, None),
+    "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.3, None),
 }
 MAX_ROUNDS = 50
 TOLERANCE = 1e-4
-#: Where the estimates start, with the weight of ten votes: a rule hardly ever condemns a fit text,
-#: but each rule sees one kind of defect and so passes most unfit texts.
-PRIOR_FIT, PRIOR_UNFIT, PRIOR_SHARE, PRIOR_VOTES = 0.99, 0.2, 0.8, 10.0
+#: Every rule's accuracy before any text is seen, with the weight of this many votes.
+PRIOR_ACCURACY, PRIOR_VOTES = 0.9, 10.0
 
 
 def text_statistics(text: Column) -> dict[str, Column]:
@@ -55,6 +56,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     return {
         "words": F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != ""),
         "n_symbols": left(f"[^{SYMBOLS}]+"),
+        "n_alphanumeric": left(r"[^\p{L}\p{M}\p{N}]+"),
         "n_capitals": left(r"[^\p{Lu}]+"),
         "n_exclamations": left("[^!]+"),
         "n_lines": F.size(lines).cast("long"),
@@ -91,56 +93,47 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     return hash_runs(F.transform(words, lambda w: F.xxhash64(w)), window, count).cast("long")
 
 
-def _vote(value: str, unfit_above: float, fit_up_to: float) -> Column:
+def _vote(value: str, unfit_above: float, fit_up_to: float | None) -> Column:
     v = F.expr(value)
-    return F.when(v > unfit_above, 0).when(v <= fit_up_to, 1)
+    unfit = F.when(v > unfit_above, 0)
+    return unfit if fit_up_to is None else unfit.when(v <= fit_up_to, 1)
 
 
-def learn_accuracies(patterns: DataFrame, rules: list[str]) -> tuple[float, dict[str, tuple[float, float]]]:
-    """Share of fit texts, and each rule's chance to vote rightly on fit and on unfit texts.
+def learn_accuracies(patterns: DataFrame, rules: list[str]) -> dict[str, float]:
+    """Each rule's chance that its vote is right, learnt from how the rules agree.
 
     ``patterns`` has a column of votes (1, 0 or null) per rule and the number of texts ``n``. Only
-    sums over the patterns reach the driver in each round.
+    sums over the patterns reach the driver in each round. A rule is at worst a coin toss, so its
+    vote never counts for the opposite.
     """
-    prior = PRIOR_SHARE
-    right = {r: (PRIOR_FIT, PRIOR_UNFIT) for r in rules}
+    accuracy = dict.fromkeys(rules, PRIOR_ACCURACY)
     for _ in range(MAX_ROUNDS):
-        p = posterior(prior, right)
-        fit, unfit = F.col("n") * p, F.col("n") * (1 - p)
-        sums = [F.sum(fit).alias("fit"), F.sum("n").alias("all")]
+        fit = posterior(accuracy)
+        sums = []
         for r in rules:
-            for name, weight, vote in (("fit", fit, 1), ("unfit", unfit, 0)):
-                sums.append(F.sum(F.when(F.col(r) == vote, weight)).alias(f"{r}_{name}_right"))
-                sums.append(F.sum(F.when(F.col(r).isNotNull(), weight)).alias(f"{r}_{name}_voted"))
+            sums.append(F.sum(F.col("n") * F.when(F.col(r) == 1, fit).when(F.col(r) == 0, 1 - fit)).alias(f"{r}_right"))
+            sums.append(F.sum(F.when(F.col(r).isNotNull(), F.col("n"))).alias(f"{r}_voted"))
         got = patterns.agg(*sums).first()
-        total = got["all"] or 0
-        if not total:
-            return prior, right
-
-        def share(rule: str, name: str, start: float) -> float:
-            hits, votes = got[f"{rule}_{name}_right"] or 0.0, got[f"{rule}_{name}_voted"] or 0.0
-            return (hits + start * PRIOR_VOTES) / (votes + PRIOR_VOTES)
-
-        new_prior = (got["fit"] + PRIOR_SHARE * PRIOR_VOTES) / (total + PRIOR_VOTES)
-        new_right = {r: (share(r, "fit", PRIOR_FIT), share(r, "unfit", PRIOR_UNFIT)) for r in rules}
-        change = max([abs(new_prior - prior), *(abs(a - b) for r in rules for a, b in zip(right[r], new_right[r], strict=True))])
-        prior, right = new_prior, new_right
+        learnt = {
+            r: max(0.5, ((got[f"{r}_right"] or 0.0) + PRIOR_ACCURACY * PRIOR_VOTES) / ((got[f"{r}_voted"] or 0) + PRIOR_VOTES)) for r in rules
+        }
+        change = max(abs(accuracy[r] - learnt[r]) for r in rules)
+        accuracy = learnt
         if change < TOLERANCE:
             break
-    return prior, right
+    return accuracy
 
 
-def posterior(prior: float, right: dict[str, tuple[float, float]]) -> Column:
-    """Probability that a text with these votes is fit, with the rules independent given quality."""
-    logs = [math.log(prior / (1 - prior))]
-    for on_fit, on_unfit in right.values():
-        logs += [math.log(on_fit / (1 - on_unfit)), math.log((1 - on_fit) / on_unfit)]
+def posterior(accuracy: dict[str, float]) -> Column:
+    """Probability that a text with these votes is fit; one half before any vote.
+
+    The rules count as independent given the text's quality, and when they abstain says nothing.
+    """
     # As one array literal the numbers stay out of the generated code, which all rounds then share.
-    numbers = F.array(*map(F.lit, logs))
-    odds = F.get(numbers, F.lit(0))
-    for i, rule in enumerate(right):
-        fit, unfit = F.get(numbers, F.lit(2 * i + 1)), F.get(numbers, F.lit(2 * i + 2))
-        odds = odds + F.when(F.col(rule) == 1, fit).when(F.col(rule) == 0, unfit).otherwise(0.0)
+    weights = F.array(*[F.lit(math.log(a / (1 - a))) for a in accuracy.values()])
+    odds = F.lit(0.0)
+    for i, rule in enumerate(accuracy):
+        odds = odds + F.coalesce((2 * F.col(rule) - 1) * F.get(weights, F.lit(i)), F.lit(0.0))
     return 1 / (1 + F.exp(-odds))
 
 
@@ -165,10 +158,10 @@ def judge_quality(
     )
     voted = statistics.withColumns({rule: _vote(*test) for rule, test in RULES.items()})
     patterns = materialize(voted.groupBy(*RULES).agg(F.count("*").alias("n")), "vote_patterns")
-    prior, right = learn_accuracies(patterns, list(RULES))
+    accuracy = learn_accuracies(patterns, list(RULES))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     return (
-        voted.withColumn("posterior", posterior(prior, right))
+        voted.withColumn("posterior", posterior(accuracy))
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= least))
         .select(

@@ -71,6 +71,17 @@ def test_text_statistics_match_counting(docs):
         assert not (r["kept"] and r["base_failed"])
 
 
+def test_one_defect_outvotes_silent_rules(spark):
+    rng = random.Random(6)
+    plain = [" ".join(rng.choices(["river", "stone", "leaf", "under", "walks", "été"], k=60)) + f" end{i}." for i in range(200)]
+    # Made-up junk: symbols glued to words in one half, cells of a table in the other.
+    junk = [t.replace(" ", "%%% ") if i % 2 else t.replace(" ", " | ") for i, t in enumerate(plain[:30])]
+    shouted = [t.upper().replace(" ", "!! ") for t in plain[30:40]]
+    got = {r["doc_id"]: r["kept"] for r in quality_rules.judge_quality(frame(spark, plain + junk + shouted)).collect()}
+    assert all(got[i] for i in range(200))
+    assert not any(got[i] for i in range(200, 240))
+
+
 def test_contamination_matches_window_search(spark, docs):
     texts = made_up_texts()
     items = [(1, texts[2]), (2, "The of"), (3, None), (4, "  "), (5, " ".join((texts[5] or "").split()[:12])), (5, texts[6])]
