@@ -20,12 +20,15 @@ from fulgur.session import ensure_importable
 
 RATE, L1, PASSES = 1.0, 0.01, 3
 MOST_TEXTS = 12_000
+#: Feature number of every pair of equal words.
+DOUBLED = np.uint64(2)
 
 
 def _features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct feature numbers and their values; every text has feature 0, the bias.
 
-    A word's last two bytes are a feature too: endings and trailing marks recur in new words.
+    A word's last two bytes are a feature too: endings and trailing marks recur in new words. All
+    pairs of a word with itself are one feature, so stuttering shows whichever word it repeats.
     """
     words = hasher.words(data, offsets)
     if len(words.start):
@@ -37,7 +40,8 @@ def _features(data: np.ndarray, offsets: np.ndarray, hasher: WordHasher) -> Iter
             yield np.zeros(1, dtype=np.int64), np.ones(1)
             continue
         h = words.hash[a:b]
-        numbers = np.concatenate([h >> np.uint64(64 - BITS), ngrams(h, 2) >> np.uint64(64 - BITS), tails[a:b]])
+        pairs = np.where(h[1:] == h[:-1], DOUBLED, ngrams(h, 2) >> np.uint64(64 - BITS))
+        numbers = np.concatenate([h >> np.uint64(64 - BITS), pairs, tails[a:b]])
         found, counts = np.unique(np.maximum(numbers, np.uint64(1)).astype(np.int64), return_counts=True)
         yield np.append(0, found), np.append(1.0, counts / np.sqrt(np.square(counts, dtype=np.float64).sum()))
 

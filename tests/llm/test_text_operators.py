@@ -213,6 +213,18 @@ def test_classifiers_learn_and_hold_out(spark):
     assert sum((r["score"] >= 0.5) == (r["doc_id"] not in bad) for r in odd) >= 0.95 * len(odd)
 
 
+def test_quality_model_sees_stuttering_in_new_words(spark):
+    rng = random.Random(8)
+    # Made-up words, so that no stuttered word of the held-out half was seen in training.
+    texts = [[f"{rng.choice('abcdefgh')}{rng.randrange(10**6)}x" for _ in range(40)] for _ in range(300)]
+    texts = [" ".join(w if i % 3 else [x for x in w[:8] for _ in range(5)]) for i, w in enumerate(texts)]
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(300)], "doc_id long, quality int")
+    docs = frame(spark, texts)
+    scored = quality_model.score_quality(docs, quality_model.train_quality_model(docs, labels, F.col("id") % 2 == 0))
+    odd = [r for r in scored.collect() if r["doc_id"] % 2]
+    assert sum((r["score"] >= 0.5) == (r["doc_id"] % 3 > 0) for r in odd) >= 0.95 * len(odd)
+
+
 def test_language_follows_text_then_markup(spark):
     en, de = "the river and the stone with that", "der fluss und das haus mit dem stein"
     docs = spark.createDataFrame([(en, "en")] * 20 + [(de, "de")] * 20, "text string, language string")
