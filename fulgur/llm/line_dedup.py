@@ -123,7 +123,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     ensure_importable(spark)
     text = F.col(text_col)
-    cut = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.posexplode(F.split(text, "\n")).alias("number", "raw"))
+    # A text is hashed before it is cut: beside the cut, the hash would be taken again for every line.
+    parts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("parts"))
+    cut = parts.select("id", "text_key", F.posexplode("parts").alias("number", "raw"))
     lines = cut.select("id", "text_key", "number", F.trim("raw").alias("line_text")).filter(F.length("line_text") >= least_chars)
     lines = lines.withColumn("line", F.xxhash64("line_text"))
     place = F.struct("id", "text_key", "number")
