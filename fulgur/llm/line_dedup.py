@@ -132,6 +132,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = materialize(lines.select("line", place.alias("place")), "line_places")
     firsts = materialize(places.groupBy("line").agg(F.min("place").alias("first")), "line_firsts")
     keys = lines.select("line", "line_text").mapInArrow(lambda it: _keys(it, distance), "segment long, line long, probing boolean")
+    keys = materialize(keys, "line_keys")
     shared = keys.groupBy("segment").agg(
         F.min("line").alias("x"), F.max("line").alias("y"), F.max("probing").alias("p"), F.min("probing").alias("q")
     ).filter("x != y AND p AND NOT q")
