@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fulgur.operators.ranking import sized_broadcast
 from fulgur.session import ensure_importable, materialize
 
 #: Shorter lines are headings, list items or phrases that texts may well have in common.
@@ -139,7 +140,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     meeting = keys.join(shared.select("segment"), "segment").distinct().join(firsts, "line")
     meeting = materialize(meeting, "line_segments")
     texts = materialize(
-        lines.select("line", "line_text").join(meeting.select("line").distinct(), "line").dropDuplicates(["line"]), "meeting_lines"
+        lines.select("line", "line_text").join(sized_broadcast(meeting.select("line").distinct()), "line").dropDuplicates(["line"]), "meeting_lines"
     )
     found = _earlier_neighbours(meeting, texts, firsts, distance)
     verdict = firsts.join(found, "line", "left")
