@@ -14,8 +14,10 @@ GRAVITY = 9.80665
 
 
 def profile_sum(profile: Column | str) -> Column:
-    """Sum over levels, skipping missing elements."""
-    return F.aggregate(col(profile), F.lit(0.0), lambda acc, x: acc + F.coalesce(x.cast("double"), F.lit(0.0)))
+    """Sum over levels, skipping missing elements (null or NaN)."""
+    return F.aggregate(
+        col(profile), F.lit(0.0), lambda acc, x: acc + F.coalesce(F.nanvl(x.cast("double"), F.lit(0.0)), F.lit(0.0))
+    )
 
 
 def scale_profile(profile: Column | str, offset: float | Column, scale: float | Column) -> Column:

@@ -57,6 +57,28 @@ def group_attribution(attr: DataFrame, threshold: float, keep: Sequence[str] = (
     )
 
 
+def variable_sums() -> dict[str, Column]:
+    """Raw attribution of each input variable: a profile's sum over its levels, a setting's own value."""
+    return {v: profile_sum(shap(v)) for v in LEVEL_VARS} | {v: F.col(shap(v)).cast("double") for v in SETTING_VARS}
+
+
+def variable_relatives(threshold: float) -> dict[str, Column]:
+    """Attribution of each variable relative to the distance to the threshold."""
+    d = distance_to_threshold(threshold)
+    return {v: F.try_divide(a, d) for v, a in variable_sums().items()}
+
+
+def named_values(values: dict[str, Column], name: str = "quantity") -> Column:
+    """Array of ``(<name>, x)`` structs, one for each named column."""
+    return F.array(*[F.struct(F.lit(k).alias(name), x.cast("double").alias("x")) for k, x in values.items()])
+
+
+def variable_attribution(attr: DataFrame, threshold: float) -> DataFrame:
+    """One row per key and input variable with its raw and its relative attribution."""
+    long = attr.select(*KEY, distance_to_threshold(threshold).alias("_d"), F.inline(named_values(variable_sums(), "variable")))
+    return long.select(*KEY, "variable", F.col("x").alias("attribution"), F.try_divide("x", "_d").alias("relative"))
+
+
 def with_outcome(attr: DataFrame, threshold: float, inclusive: bool = False) -> DataFrame:
     """Outcome class from the attribution table's own output and flash."""
     o = outcome("output", "flash", threshold, inclusive)

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fulgur.session import materialize
+
 # Rows that one task may sort or buffer without risk (doubles plus keys, well under 1 GB).
 SINGLE_TASK_ROWS = 2_000_000
 # Target rows per bucket when the input is larger than that.
@@ -48,6 +50,22 @@ def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def ranked(df: DataFrame, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
+    """Adds each row's position in ``order``, from 1 without gaps, without sorting in one task.
+
+    The table is range-sorted and written, each row with its part and its place in that part; the
+    parts' sizes (one row per part) then give the number of rows before each part.
+    """
+    rows = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), "ranked_rows")
+    rows = rows.withColumn("_part", F.shiftright("_place", 33))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy("_part").agg(F.count("*").alias("_size"))
+    before = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    place = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    # One row per part of the sort, a number set by the session's shuffle partitions.
+    return rows.join(F.broadcast(before), "_part").select((F.col("_before") + place + 1).alias(name), *df.columns)
+
+
 def bucket_expr(value: Column, edges: Sequence[float]) -> Column:
     """Index of the bucket holding ``value``: the number of edges at or below it.
 
@@ -250,8 +268,6 @@ def grouped_quantiles(
     The projected input is written once to the shared folder, as several passes read it; pass
     ``written=True`` when ``df`` is already a written table.
     """
-    from fulgur.session import materialize
-
     keys = list(keys)
     probs = [float(p) for p in probs]
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(

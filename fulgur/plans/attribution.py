@@ -14,12 +14,13 @@ from fulgur.functions.calendar import timestamp_from_parts
 from fulgur.functions.profiles import case_id, profile_sum
 from fulgur.operators import attribution as attr_ops
 from fulgur.operators.attribution import SCHEMES, hit, long_entries, shap
+from fulgur.operators.grids import crop_to
 from fulgur.operators.profiles import from_wide, to_profiles, to_wide
 from fulgur.operators.sampling import sample_keys
 from fulgur.operators.summaries import welch_columns
 from fulgur.plans.scoring import val_threshold
-from fulgur.schema import KEY, LEVEL_VARS, POINT, SETTING_VARS
-from fulgur.operators.ranking import grouped_quantiles, sized_broadcast
+from fulgur.schema import KEY, LEVEL_VARS, POINT, SETTING_VARS, TIME_VARS
+from fulgur.operators.ranking import grouped_quantiles, ranked, sized_broadcast
 from fulgur.session import materialize, scratch_path
 from fulgur.sources.tables import Tables
 
@@ -111,6 +112,79 @@ def ranked_contributions(spark: SparkSession, data_dir: str, n: int = 100, seed:
     return ordered.withColumn("rank", F.row_number().over(w)).select("rank", "case_id", "cloud", "mass", "wind", "other")
 
 
+def variable_attribution(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """How far each input variable alone moves a test cell-hour towards the decision threshold."""
+    tables = Tables(spark, data_dir)
+    t = val_threshold(tables) if threshold is None else threshold
+    return attr_ops.variable_attribution(tables.attributions(), t)
+
+
+LEADING_VARS = ["cswc", "q", "w", "ciwc"]
+
+
+def variable_contributions(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """All hits in the order of what their leading variables contribute, with the rest as ``other``."""
+    tables = Tables(spark, data_dir)
+    t = val_threshold(tables) if threshold is None else threshold
+    relative = attr_ops.variable_relatives(t)
+    rest = [relative[v] for v in [*LEVEL_VARS, *TIME_VARS] if v not in LEADING_VARS]
+    other = sum(rest[1:], rest[0])
+    hits = attr_ops.with_outcome(tables.attributions(), t).filter(hit())
+    rows = hits.select(*KEY, *[relative[v].alias(v) for v in LEADING_VARS], other.alias("other"))
+    return ranked(rows, [*[F.col(v).desc_nulls_last() for v in LEADING_VARS], *KEY])
+
+
+def attribution_distribution(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """Quantiles of relative attributions and base values per outcome, by hour and over all hours (-1).
+
+    Hits count under their own class and under ``TP``.
+    """
+    tables = Tables(spark, data_dir)
+    t = val_threshold(tables) if threshold is None else threshold
+    relative = attr_ops.variable_relatives(t)
+    d = attr_ops.distance_to_threshold(t)
+    sums = attr_ops.attribution_sums()
+    values = {v: relative[v] for v in [*LEVEL_VARS, *TIME_VARS]}
+    values |= {g: F.try_divide(sums[g], d) for g in ("cloud", "mass", "wind", "time")}
+    values["base_value"] = F.col("shap_base_value")
+    classes = F.when(hit(), F.array("outcome", F.lit("TP"))).otherwise(F.array("outcome"))
+    hours = F.array(F.col("hour").cast("int"), F.lit(-1))
+    cases = attr_ops.with_outcome(tables.attributions(), t).select(
+        classes.alias("classes"), hours.alias("hours"), attr_ops.named_values(values).alias("values")
+    )
+    long = cases.select("classes", "hours", F.inline("values")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
+    long = long.select(F.explode("classes").alias("outcome"), "hours", "quantity", "x")
+    long = materialize(long.select("outcome", "quantity", F.explode("hours").alias("hour"), "x"), "attribution_quantities")
+    keys = ["outcome", "quantity", "hour"]
+    quantiles = grouped_quantiles(long, keys, "x", [0.05, 0.25, 0.5, 0.75, 0.95], written=True)
+    names = ["q05", "q25", "median", "q75", "q95"]
+    return long.groupBy(*keys).agg(F.count("*").alias("n")).join(quantiles.drop("n"), keys).select(
+        *keys, "n", *[F.col(f"q{i}").alias(name) for i, name in enumerate(names)]
+    )
+
+
+def attribution_histograms(spark: SparkSession, data_dir: str, bins: int = 50, threshold: float | None = None) -> DataFrame:
+    """Histograms of base values, relative attributions and raw profile sums per outcome.
+
+    A quantity's bins have equal widths from its minimum to its maximum over all cases.
+    """
+    tables = Tables(spark, data_dir)
+    t = val_threshold(tables) if threshold is None else threshold
+    relative = attr_ops.variable_relatives(t)
+    values = {f"{v}_relative": relative[v] for v in [*LEVEL_VARS, *TIME_VARS]} | {"base_value": F.col("shap_base_value")}
+    cases = attr_ops.with_outcome(tables.attributions(), t).select("outcome", F.inline(attr_ops.named_values(values)))
+    raw = profile_sums(tables, t).select("outcome", F.inline(attr_ops.named_values({f"{v}_sum": F.col(v) for v in LEVEL_VARS})))
+    long = materialize(cases.unionByName(raw).filter(F.col("x").isNotNull() & ~F.isnan("x")), "histogram_values")
+    ranges = long.groupBy("quantity").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    width = F.col("hi") - F.col("lo")
+    place = F.floor(F.try_divide((F.col("x") - F.col("lo")) * bins, width)).cast("int")
+    # One range for each of the 21 quantities.
+    binned = long.join(F.broadcast(ranges), "quantity").withColumn("bin", F.coalesce(F.least(place, F.lit(bins - 1)), F.lit(0)))
+    return binned.groupBy("quantity", "outcome", "bin").agg(
+        F.first(F.col("lo") + F.col("bin") * width / bins).alias("lower"), F.count("*").alias("count")
+    )
+
+
 def attributions_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attributions joined one-to-one to network test scores; clashing columns suffixed."""
     tables = Tables(spark, data_dir)
@@ -169,10 +243,18 @@ def attributions_from_wide(wide: DataFrame) -> DataFrame:
     return from_wide(wide, LEVEL_VARS, keep, infix="_shapval")
 
 
+def _in_case_hours(tables: Tables, rows: DataFrame) -> DataFrame:
+    """``rows`` from the first to the last attributed hour, a range that reaches the scan.
+
+    Cases cover one test year, so the files of all other years are skipped.
+    """
+    return crop_to(rows, tables.attributions(KEY).select(timestamp_from_parts().alias("ts")), ["ts"])
+
+
 def _case_profiles(tables: Tables, cases: DataFrame) -> DataFrame:
     """Raw level profiles of the given cases (cell-hours), repeats collapsed."""
     keys = cases.select(timestamp_from_parts().alias("ts"), "longitude", "latitude").distinct()
-    levels = tables.model_levels(dedupe=False).join(keys, POINT, "left_semi")
+    levels = _in_case_hours(tables, tables.model_levels(dedupe=False)).join(keys, POINT, "left_semi")
     return to_profiles(levels, POINT, LEVEL_VARS)
 
 
@@ -224,7 +306,7 @@ def cloud_geometry(spark: SparkSession, data_dir: str, threshold: float | None =
     tables = Tables(spark, data_dir)
     cls, _ = _classified(tables, threshold)
     cohorts = attr_ops.stacked_cohorts(cls, "vartype_grouped").withColumn("ts", timestamp_from_parts())
-    surface = tables.surface_fields(["cbh", "cth"])
+    surface = _in_case_hours(tables, tables.surface_fields(["cbh", "cth"]))
     cases = cohorts.join(surface, POINT, "inner").filter(F.col("cbh").isNotNull() & F.col("cth").isNotNull())
     cases = cases.dropDuplicates(KEY + ["cohort"])
     depth = F.col("cth").cast("double") - F.col("cbh").cast("double")
@@ -244,7 +326,7 @@ def profile_sums(tables: Tables, threshold: float | None = None) -> DataFrame:
     cls, _ = _classified(tables, threshold)
     cases = cls.select(*KEY, "outcome").withColumn("ts", timestamp_from_parts())
     keys = cases.select(*POINT).distinct()
-    levels = tables.model_levels(dedupe=False).join(keys, POINT, "left_semi")
+    levels = _in_case_hours(tables, tables.model_levels(dedupe=False)).join(keys, POINT, "left_semi")
     levels = levels.repartition(*POINT).dropDuplicates(POINT + ["level"])
     sums = levels.groupBy(*POINT).agg(*[F.sum(F.col(v).cast("double")).alias(v) for v in LEVEL_VARS])
     return cases.join(sums, POINT, "inner")

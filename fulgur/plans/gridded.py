@@ -146,6 +146,17 @@ def feature_splits(spark: SparkSession, data_dir: str, test_year: int | None = N
     return spark.read.parquet(out).select(*keys)
 
 
+def shifted_day_splits(spark: SparkSession, data_dir: str, test_year: int | None = None, fraction: float = 0.2,
+                       seed: int = 1337, out_dir: str | None = None) -> DataFrame:
+    """As ``feature_splits`` with days that start at 06:00, so a night's convection stays in one split."""
+    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
+    if test_year is None:
+        test_year = table.agg(F.max("year")).collect()[0][0]
+    out = out_dir or scratch_path(spark, "shifted_day_splits")
+    splits.write_splits(splits.holdout(table.withColumn("daysim_shifted", sim_day("ts", shifted=True)), test_year, "daysim_shifted", fraction, seed), out)
+    return spark.read.parquet(out).select("longitude", "latitude", "year", "month", "day", "hour", "daysim_shifted", "split")
+
+
 def mosaic_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elevation tiles merged onto one pixel grid; the lowest tile id wins overlaps."""
     return grids.mosaic(Tables(spark, data_dir).elevation_pixels())

@@ -6,13 +6,18 @@ year). Baseline scores cover the test year only. Exact repeats of score rows cou
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulgur.functions.calendar import timestamp_from_parts
+from fulgur.functions.calendar import constant, timestamp_from_parts
+from fulgur.functions.grid import with_cell_index
 from fulgur.functions.scores import outcome, outcome_code
 from fulgur.operators import cycles, sampling, summaries, verification
 from fulgur.operators.cycles import attach_region
+from fulgur.operators.grids import crop_to
+from fulgur.operators.neighbourhood import fractions_skill
 from fulgur.operators.ranking import sized_broadcast
 from fulgur.schema import KEY
 from fulgur.session import scratch_path
@@ -154,7 +159,9 @@ def proxy_diurnal_cycle(spark: SparkSession, data_dir: str, year: int | None = N
     surface = tables.surface_fields(["cape", "cp"], dedupe=False)
     if year is None:
         year = surface.agg(F.max(F.year("ts"))).collect()[0][0]
-    rows = surface.filter(F.year("ts") == year).dropDuplicates(["ts", "longitude", "latitude"])
+    # A range of times, unlike the year of a time, reaches the scan.
+    in_year = (F.col("ts") >= constant(datetime(year, 1, 1))) & (F.col("ts") < constant(datetime(year + 1, 1, 1)))
+    rows = surface.filter(in_year).dropDuplicates(["ts", "longitude", "latitude"])
     return cycles.proxy_cycle(rows, sized_broadcast(tables.grid_cells()))
 
 
@@ -179,6 +186,23 @@ def skill_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def neighbourhood_skill(spark: SparkSession, data_dir: str, widths: tuple[int, ...] = (1, 3, 5, 9)) -> DataFrame:
+    """Skill of both models when lightning in a nearby cell counts in part, per neighbourhood width."""
+    tables = Tables(spark, data_dir)
+
+    def events(rows: DataFrame, model: str, score: str, target: str, threshold: float, year) -> DataFrame:
+        return with_cell_index(rows).select(
+            F.lit(model).alias("model"), year.cast("int").alias("year"), "month", "day", "hour", "gx", "gy",
+            F.coalesce((F.col(score) > threshold).cast("int"), F.lit(0)).alias("forecast"),
+            F.coalesce((F.col(target) > 0.5).cast("int"), F.lit(0)).alias("observed"),
+        )
+
+    network = events(tables.network_scores("test"), "network", "output", "target", val_threshold(tables), F.col("year"))
+    # Baseline rows carry no year: they are all of one.
+    baseline = events(tables.baseline_scores(), "baseline", "fit", "flash", baseline_threshold(tables), F.lit(0))
+    return fractions_skill(network.unionByName(baseline), ["model"], ["year", "month", "day", "hour"], widths)
+
+
 def baseline_as_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline scores in the common prediction form, next to the network's test scores."""
     tables = Tables(spark, data_dir)
@@ -249,6 +273,7 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of surface predictors per outcome class of the test year."""
     tables = Tables(spark, data_dir)
     classes = outcome_table(tables).withColumn("ts", timestamp_from_parts())
-    surface = tables.surface_fields(SURFACE_PREDICTORS)
+    test_hours = tables.raw("network_scores", [*KEY, "split"]).filter("split = 'test'").select(timestamp_from_parts().alias("ts"))
+    surface = crop_to(tables.surface_fields(SURFACE_PREDICTORS), test_hours, ["ts"])
     joined = classes.join(surface, ["ts", "longitude", "latitude"], "inner")
     return summaries.distribution_summary(joined, ["outcome"], SURFACE_PREDICTORS)
