@@ -1,50 +1,92 @@
 """Removing lines that nearly repeat an earlier line, anywhere in the corpus.
 
-Two lines within ``distance`` edits of each other share at least one of the ``distance + 1`` segments
-that the shorter is cut into, at nearly the same place. Segments are indexed by the line's length,
-and every line probes the lengths and places where a segment of a partner can lie. Lines that meet
-in a segment are compared by a banded bit-parallel edit distance.
+Two lines are near if few edits, for the length of the shorter, turn one into the other. An edit can
+change only the character runs that overlap it. Every line is therefore represented by its runs of
+smallest hash, as many as it takes until no allowed number of edits could change all of them: near
+lines then have one of these runs in common, at nearly the same place. Runs that many lines have
+count as large, so they are used only where a line has too few others. Lines that meet in a run are
+compared by a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fulgur.llm.words import mix
 from fulgur.operators.ranking import sized_broadcast
 from fulgur.session import ensure_importable, materialize
 
 #: Shorter lines are headings, list items or phrases that texts may well have in common.
 LEAST_CHARS = 40
-DISTANCE = 1
-#: Earlier lines that a segment's lines are compared with in the first round, and growth per round.
+#: Edits that lines of any length may be apart, and edits per 100 characters of longer ones.
+DISTANCE, PERCENT = 1, 5
+#: Characters of a run, at most. Longer runs are shared by fewer lines that aren't near.
+RUN = 12
+#: Shares of the hash range that are tried in turn for a line's runs. Beyond 1 are the common runs.
+RANGES = (0.06, 0.08, 0.1, 0.12, 0.14, 0.16, 0.19, 0.23, 0.28, 0.35, 0.5, 0.7, 1, 1.2, 1.5, 2)
+#: Lines that common runs are learnt from, and how many of these must have a run.
+SAMPLED_LINES, COMMON = 20_000, 20
+#: Lines whose runs are hashed at once.
+LINES_AT_ONCE = 2_000
+#: Earlier lines that a run's lines are compared with in the first round, and growth per round.
 FIRST_HUBS, MORE_HUBS = 1, 8
 
 
-def segments(length: int, distance: int) -> list[tuple[int, int]]:
-    """Start and length of the ``distance + 1`` even segments of a line; the last are the longer."""
-    parts = distance + 1
-    short, longer = length // parts, length % parts
-    sizes = [short] * (parts - longer) + [short + 1] * longer
-    return [(sum(sizes[:k]), size) for k, size in enumerate(sizes)]
+def run_length(least_chars: int, distance: int, percent: int) -> int:
+    """The most characters, up to ``RUN``, of which every line has more separate runs than allowed edits."""
+    lengths = range(least_chars, least_chars + 100 * (distance + 2))
+    return max(1, min(RUN, *(n // (max(distance, n * percent // 100) + 1) for n in lengths)))
 
 
-def probes(length: int, distance: int) -> Iterator[tuple[int, int, int, int]]:
-    """``partner length, segment, start, size`` of the substrings that a partner's segment can equal.
+def _hashed_runs(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all runs in the joined texts, whether each lies within one text, and the texts' ends."""
+    data = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    ends = np.cumsum([len(t) for t in texts])
+    hashes = np.zeros(max(0, len(data) - size + 1), dtype=np.uint64)
+    for k in range(size):
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
+        hashes += data[k : k + len(hashes)]
+    inside = np.ones(len(data), dtype=bool)
+    for back in range(1, size):
+        inside[ends - back] = False
+    return mix(hashes), inside[: len(hashes)], ends
 
-    Only partners of at most the line's own length are probed, as the shorter line is the indexed one.
-    """
-    for other in range(max(distance + 1, length - distance), length + 1):
-        gap = length - other
-        for k, (at, size) in enumerate(segments(other, distance)):
-            low = max(0, at - k, at + gap - (distance - k))
-            high = min(length - size, at + k, at + gap + (distance - k))
-            for start in range(low, high + 1):
-                yield other, k, start, size
+
+def _separate(places: np.ndarray, first: np.ndarray, last: np.ndarray, size: int, most: np.ndarray) -> np.ndarray:
+    """How many runs that don't overlap lie in ``places[first:last]``, counted up to ``most + 1``."""
+    at, count = first.copy(), np.zeros(len(first), dtype=np.int64)
+    going = np.flatnonzero(at < last)
+    while len(going):
+        count[going] += 1
+        at[going] = np.searchsorted(places, places[at[going]] + size)
+        going = going[(at[going] < last[going]) & (count[going] <= most[going])]
+    return count
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(42)).astype(np.int64)
+
+
+def _common_runs(lines: DataFrame, n_lines: int, size: int) -> np.ndarray:
+    """Marks the hash slots of runs that many lines have, judged by a sample of the distinct lines."""
+    every = max(1, n_lines // SAMPLED_LINES)
+    sample = lines.filter(F.pmod(F.xxhash64("line"), F.lit(every)) == 0).dropDuplicates(["line"])
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                hashes, _, _ = _hashed_runs([text], size)
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(hashes).view(np.int64))], ["run"])
+
+    often = sample.select("line_text").mapInArrow(runs, "run long").groupBy("run").count().filter(F.col("count") >= COMMON)
+    marked = np.zeros(1 << 22, dtype=bool)
+    marked[_slots(often.select("run").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))] = True
+    return np.packbits(marked)
 
 
 def _shared_start(a: str, b: str) -> int:
@@ -69,12 +111,14 @@ def within(a: str, b: str, distance: int) -> bool:
     start = _shared_start(a, b)
     a, b = a[start:], b[start:]
     reached = [((2 << edits) - 1) << distance for edits in range(distance + 1)]
+    band = (2 << 2 * distance) - 1
+    near: dict[str, int] = {}
+    for i, c in enumerate(a[:distance]):
+        near[c] = near.get(c, 0) | 1 << i + distance
     for j, c in enumerate(b):
-        equal = 0
-        for k in range(2 * distance + 1):
-            i = j + k - distance
-            if 0 <= i < len(a) and a[i] == c:
-                equal |= 1 << k
+        if j + distance < len(a):
+            near[a[j + distance]] = near.get(a[j + distance], 0) | 1 << j + 2 * distance
+        equal = near.get(c, 0) >> j & band
         step = [reached[0] & equal]
         for edits in range(1, distance + 1):
             fewer = reached[edits - 1]
@@ -85,41 +129,58 @@ def within(a: str, b: str, distance: int) -> bool:
     return bool(reached[distance] >> (len(a) - len(b) + distance) & 1)
 
 
-def _keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    plans: dict[int, tuple[list, list]] = {}
-    digest = xxhash.xxh3_64_intdigest
+def _keys(batches: Iterator[pa.RecordBatch], distance: int, percent: int, size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``run, line, at``: the runs that represent each line, and their places in it."""
+    common = np.unpackbits(common).astype(bool)
+    half = np.uint64(1 << 63)
     for batch in batches:
-        keys, lines, probing = [], [], []
-        for line, text in dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)).items():
-            n = len(text)
-            if n not in plans:
-                plans[n] = (
-                    [(at, at + size, n * 64 + k) for k, (at, size) in enumerate(segments(n, distance))],
-                    [(at, at + size, other * 64 + k) for other, k, at, size in probes(n, distance)],
+        unique = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True))
+        ids, texts = np.array(list(unique), dtype=np.int64), list(unique.values())
+        for low in range(0, len(texts), LINES_AT_ONCE):
+            lines = ids[low : low + LINES_AT_ONCE]
+            hashes, inside, ends = _hashed_runs(texts[low : low + LINES_AT_ONCE], size)
+            order = hashes >> np.uint64(1) | np.where(common[_slots(hashes)], half, np.uint64(0))
+            starts = np.concatenate([[0], ends[:-1]])
+            most = np.maximum(distance, (ends - starts) * percent // 100)
+            left = np.arange(len(lines))
+            for share in RANGES:
+                if not len(left):
+                    break
+                places = np.flatnonzero(inside & (order <= np.uint64(min(int(share * (1 << 63)), (1 << 64) - 1))))
+                first, last = np.searchsorted(places, starts[left]), np.searchsorted(places, ends[left])
+                enough = (_separate(places, first, last, size, most[left]) > most[left]) | (share == RANGES[-1])
+                done, first, counts = left[enough], first[enough], (last - first)[enough]
+                left = left[~enough]
+                line = np.repeat(done, counts)
+                at = places[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(len(line))]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(order[at].view(np.int64)), pa.array(lines[line]), pa.array((at - starts[line]).astype(np.int32))], ["run", "line", "at"]
                 )
-            for side, plan in enumerate(plans[n]):
-                keys += [digest(text[a:b], seed) for a, b, seed in plan]
-                lines += [line] * len(plan)
-                probing += [bool(side)] * len(plan)
-        signed = pa.array(keys, pa.uint64()).view(pa.int64())
-        yield pa.RecordBatch.from_arrays([signed, pa.array(lines, pa.int64()), pa.array(probing)], ["segment", "line", "probing"])
 
 
-def _near(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+def _near(batches: Iterator[pa.RecordBatch], distance: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-        near = pa.array([within(x, y, distance) for x, y in zip(a, b, strict=True)], pa.bool_())
-        yield batch.select([0, 1]).filter(near)
+        near = [within(x, y, max(distance, min(len(x), len(y)) * percent // 100)) for x, y in zip(a, b, strict=True)]
+        yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", distance: int = DISTANCE, least_chars: int = LEAST_CHARS) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    distance: int = DISTANCE,
+    percent: int = PERCENT,
+    least_chars: int = LEAST_CHARS,
+) -> DataFrame:
     """Every line that repeats an earlier one: ``<id_col>, text_key, number, like_id, like_number``.
 
     Lines are the parts between newlines, trimmed, of at least ``least_chars`` characters; ``number``
     counts a text's lines from 0. Earlier is by id (null first), then text, then line. A line repeats an
-    earlier one if it is equal, or if its wording first occurs after another that is at most
-    ``distance`` edits away; ``like_id, like_number`` is that occurrence. ``text_key`` tells the texts
-    of a repeated id apart; fully repeated rows count as one text. Null texts have no lines.
+    earlier one if it is equal, or if its wording first occurs after another that is near: at most
+    ``distance`` edits away, or ``percent`` edits per 100 characters of the shorter line if that is more.
+    ``like_id, like_number`` is that occurrence. ``text_key`` tells the texts of a repeated id apart;
+    fully repeated rows count as one text. Null texts have no lines.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -130,20 +191,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = cut.select("id", "text_key", "number", F.trim("raw").alias("line_text")).filter(F.length("line_text") >= least_chars)
     lines = lines.withColumn("line", F.xxhash64("line_text"))
     place = F.struct("id", "text_key", "number")
-    places = materialize(lines.select("line", place.alias("place")), "line_places")
-    firsts = materialize(places.groupBy("line").agg(F.min("place").alias("first")), "line_firsts")
-    keys = lines.select("line", "line_text").mapInArrow(lambda it: _keys(it, distance), "segment long, line long, probing boolean")
-    keys = materialize(keys, "line_keys")
-    shared = keys.groupBy("segment").agg(
-        F.min("line").alias("x"), F.max("line").alias("y"), F.max("probing").alias("p"), F.min("probing").alias("q")
-    ).filter("x != y AND p AND NOT q")
-    meeting = keys.join(shared.select("segment"), "segment").distinct().join(firsts, "line")
-    meeting = materialize(meeting, "line_segments")
-    texts = materialize(
-        lines.select("line", "line_text").join(sized_broadcast(meeting.select("line").distinct()), "line").dropDuplicates(["line"]), "meeting_lines"
-    )
-    found = _earlier_neighbours(meeting, texts, firsts, distance)
-    verdict = firsts.join(found, "line", "left")
+    places = materialize(lines.select("line", F.length("line_text").alias("length"), place.alias("place")), "line_places")
+    firsts = materialize(places.groupBy("line").agg(F.min("place").alias("first"), F.first("length").alias("length")), "line_firsts")
+    size = run_length(least_chars, distance, percent)
+    common = _common_runs(lines, firsts.count(), size)
+    keys = lines.select("line", "line_text").mapInArrow(lambda it: _keys(it, distance, percent, size, common), "run long, line long, at int")
+    run = Window.partitionBy("run")
+    shared = keys.withColumns({"x": F.min("line").over(run), "y": F.max("line").over(run)}).filter("x != y")
+    meeting = shared.groupBy("run", "line").agg(F.min("at").alias("low"), F.max("at").alias("high"))
+    found = _earlier_neighbours(materialize(meeting, "line_runs").join(firsts, "line"), lines.select("line", "line_text"), firsts, distance, percent)
+    verdict = firsts.drop("length").join(found, "line", "left")
     judged = places.join(verdict, "line").filter("place != first OR like IS NOT NULL")
     like = F.coalesce("like", "first")
     return judged.select(
@@ -151,27 +208,32 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def _earlier_neighbours(meeting: DataFrame, texts: DataFrame, firsts: DataFrame, distance: int) -> DataFrame:
-    """``line, like``: lines with an earlier line within the distance, and where that first occurs.
+def _may_be_near(distance: int, percent: int) -> Column:
+    """Whether lengths and places of a shared run allow two lines to be near."""
+    most = F.greatest(F.lit(distance), F.floor(F.least("length", "hub_length") * percent / 100))
+    return (F.abs(F.col("length") - F.col("hub_length")) <= most) & (F.col("low") - F.col("hub_high") <= most) & (F.col("hub_low") - F.col("high") <= most)
 
-    Only one earlier neighbour is needed, so the lines of a segment are first compared with its
+
+def _earlier_neighbours(meeting: DataFrame, texts: DataFrame, firsts: DataFrame, distance: int, percent: int) -> DataFrame:
+    """``line, like``: lines with an earlier line that is near, and where that first occurs.
+
+    Only one earlier neighbour is needed, so the lines of a run are first compared with its
     earliest line alone. Lines without a neighbour so far go on to the next earliest ones, several
     times as many in each round, until they have met all.
     """
-    order = Window.partitionBy("segment").orderBy("first", "line")
-    ranked = materialize(
-        meeting.groupBy("segment", "line", "first").agg(F.max("probing").alias("probes"), F.min("probing").alias("only_probes"))
-        .withColumn("rank", F.row_number().over(order)), "ranked_lines"
-    )
+    order = Window.partitionBy("run").orderBy("first", "line")
+    ranked = materialize(meeting.withColumn("rank", F.row_number().over(order)).drop("first"), "ranked_lines")
     found, low, size = None, 1, FIRST_HUBS
     open_lines = ranked
     while True:
-        hubs = ranked.filter(F.col("rank").between(low, low + size - 1)).select("segment", F.col("line").alias("hub"), F.col("rank").alias("hub_rank"), (~F.col("only_probes")).alias("hub_indexed"), F.col("probes").alias("hub_probes"))
-        meets = (F.col("hub_indexed") & F.col("probes")) | (F.col("hub_probes") & ~F.col("only_probes"))
-        pairs = open_lines.join(hubs, "segment").filter((F.col("hub_rank") < F.col("rank")) & meets).select("line", "hub").distinct()
-        a = texts.select("line", F.col("line_text").alias("x"))
-        b = texts.select(F.col("line").alias("hub"), F.col("line_text").alias("y"))
-        near = pairs.join(a, "line").join(b, "hub").select("line", "hub", "x", "y").mapInArrow(lambda it: _near(it, distance), "line long, hub long")
+        hubs = ranked.filter(F.col("rank").between(low, low + size - 1)).select("run", *[F.col(c).alias(f"hub_{c}") for c in ("line", "length", "low", "high", "rank")])
+        met = open_lines.join(hubs, "run").filter((F.col("hub_rank") < F.col("rank")) & _may_be_near(distance, percent))
+        pairs = materialize(met.select("line", F.col("hub_line").alias("hub")).distinct(), "line_pairs")
+        wanted = pairs.select(F.explode(F.array("line", "hub")).alias("line")).distinct()
+        compared = materialize(texts.join(sized_broadcast(wanted), "line").dropDuplicates(["line"]), "compared_lines")
+        a = compared.select("line", F.col("line_text").alias("x"))
+        b = compared.select(F.col("line").alias("hub"), F.col("line_text").alias("y"))
+        near = pairs.join(a, "line").join(b, "hub").select("line", "hub", "x", "y").mapInArrow(lambda it: _near(it, distance, percent), "line long, hub long")
         like = near.join(firsts.select(F.col("line").alias("hub"), F.col("first").alias("like")), "hub").groupBy("line").agg(F.min("like").alias("like"))
         like = materialize(like, "near_lines")
         found = like if found is None else found.unionByName(like)

@@ -162,6 +162,27 @@ def test_repeated_lines_match_all_pairs(spark, distance):
     assert {(r["doc_id"], r["number"]) for r in found.collect()} == expected
 
 
+def test_longer_lines_may_differ_by_more(spark):
+    rng = random.Random(6)
+    rows = []
+    for n in (40, 59, 60, 100, 140, 200, 230, 300) * 2:
+        base = "".join(rng.choices("abcdefgh ", k=n - 1)) + "."
+        for most in (0, n // 20, n // 20, n // 20 + 1, n // 20 + 2):
+            line = list(base)
+            # Edits spread evenly leave the shortest runs unchanged.
+            for k in range(most):
+                line[(k + 1) * n // (most + 1) - 1] = rng.choice(["", "x"])
+            rows.append((n, "".join(line)))
+    expected = set()
+    for i, (_, line) in enumerate(rows):
+        earlier = [x for _, x in rows[i // 5 * 5 : i]]
+        if any(edits(line, x) <= max(1, min(len(line), len(x)) // 20) for x in earlier if min(len(line), len(x)) >= 40) and len(line) >= 40:
+            expected.add(i)
+    found = line_dedup.repeated_lines(frame(spark, [line for _, line in rows]))
+    assert len(expected) > 16
+    assert {r["doc_id"] for r in found.collect()} == expected
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rng = random.Random(2)
     lengths = [0, 5, 0, 70_000, 1, *[rng.randrange(400) for _ in range(300)]]
