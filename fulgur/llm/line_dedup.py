@@ -243,11 +243,11 @@ def _earlier_neighbours(meeting: DataFrame, texts: DataFrame, firsts: DataFrame,
             return found
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_left: float = 0.5, **search) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
     """``docs`` without their repeated lines, in the same columns.
 
-    A document that would lose more than ``1 - least_left`` of its characters goes altogether: what is
-    left of it are fragments. Texts without repeated lines stay as they are, null and empty ones too.
+    A document goes only if nothing but white space is left of it. Texts without repeated lines stay as
+    they are, null and empty ones too.
     """
     found = repeated_lines(docs, id_col, text_col, **search)
     gone = found.groupBy(F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("number").alias("gone_lines"))
@@ -255,5 +255,5 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     joined = docs.join(gone, same, "left")
     left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
     cleaned = joined.withColumn("left_text", F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(left))
-    enough = F.col("gone_lines").isNull() | (F.length("left_text") >= least_left * F.length(text_col))
-    return cleaned.filter(enough).select(*[F.col("left_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])
+    has_own = F.col("gone_lines").isNull() | F.col("left_text").rlike(r"\S")
+    return cleaned.filter(has_own).select(*[F.col("left_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])

@@ -183,6 +183,13 @@ def test_longer_lines_may_differ_by_more(spark):
     assert {r["doc_id"] for r in found.collect()} == expected
 
 
+def test_documents_keep_their_own_lines(spark):
+    shared = "\n".join(f"Clause {i} of a made-up licence that many documents carry at their end." for i in "abcdefgh")
+    texts = [f"First text.\n{shared}", f"A short text of its own.\n{shared}", shared, None, ""]
+    left = {r["doc_id"]: r["text"] for r in line_dedup.drop_repeated_lines(frame(spark, texts), percent=0, distance=0).collect()}
+    assert left == {0: texts[0], 1: "A short text of its own.", 3: None, 4: ""}
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rng = random.Random(2)
     lengths = [0, 5, 0, 70_000, 1, *[rng.randrange(400) for _ in range(300)]]
