@@ -79,7 +79,7 @@ def assign_positions(
 ) -> DataFrame:
     """Each document's copies in the mix, with their training positions.
 
-    Returns one row per input row: the id, ``source, size`` (words), ``source_size, target`` (words
+    Returns one row per input row: the id, ``text_key`` (a hash of the text), ``source, size`` (words), ``source_size, target`` (words
     wanted from its source), ``taken`` (words over all copies) and ``copies``, an array of
     ``(position, words)``. Texts without words, null ones included, are taken zero times; a null
     source is a source of its own. Repeated rows are separate documents. The result depends on the
@@ -88,9 +88,10 @@ def assign_positions(
     sized = materialize(
         docs.select(
             F.col(id_col).alias("id"),
+            F.xxhash64(text_col).alias("text_key"),
             F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        ).withColumn("place_key", F.xxhash64("id", F.lit(seed))),
+        ).withColumn("place_key", F.when(F.col("id").isNull(), F.xxhash64("text_key", F.lit(seed))).otherwise(F.xxhash64("id", F.lit(seed)))),
         "document_sizes",
     ).withColumn("slice", F.pmod(F.shiftright("place_key", 40), F.lit(SLICES)))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -101,7 +102,7 @@ def assign_positions(
         .join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
         .select(F.col("source").alias("s"), F.col("slice").alias("k"), "slice_start", "source_size", "target", "place")
     )
-    within = Window.partitionBy("source", "slice").orderBy("place_key", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("place_key", "id", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
         .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("slice") == F.col("k")))
@@ -121,19 +122,20 @@ def assign_positions(
     copies = F.filter(F.transform(numbers, copy), lambda c: c["words"] > 0)
     taken = F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"])
     return placed.withColumn("copies", copies).select(
-        F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", taken.alias("taken"), "copies"
+        F.col("id").alias(id_col), "text_key", F.col("source").alias(source_col), "size", "source_size", "target", taken.alias("taken"), "copies"
     )
 
 
-def training_order(docs: DataFrame, id_col: str = "doc_id", **mixing) -> DataFrame:
+def training_order(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixing) -> DataFrame:
     """The mixed corpus: ``docs`` with a row for every copy, range-sorted by ``position``.
 
     Adds ``position`` and ``words`` (how many of the text's words this copy supplies; fewer than all
     only where a source's target ends). Documents that the mix doesn't take are absent. Rows that
-    repeat an id are one document with the copies of all of them.
+    repeat an id and its text are one document with the copies of all of them.
     """
-    assigned = assign_positions(docs, id_col=id_col, **mixing).filter("taken > 0")
-    copies = assigned.groupBy(F.col(id_col).alias("mixed_id")).agg(F.flatten(F.collect_list("copies")).alias("mixed_copies"))
-    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("mixed_id"))).dropDuplicates([id_col])
+    assigned = assign_positions(docs, id_col=id_col, text_col=text_col, **mixing).filter("taken > 0")
+    copies = assigned.groupBy(F.col(id_col).alias("mixed_id"), F.col("text_key").alias("mixed_key")).agg(F.flatten(F.collect_list("copies")).alias("mixed_copies"))
+    same = F.col(id_col).eqNullSafe(F.col("mixed_id")) & (F.xxhash64(text_col) == F.col("mixed_key"))
+    joined = docs.join(copies, same).dropDuplicates(["mixed_id", "mixed_key"])
     rows = joined.select(*[F.col(c) for c in docs.columns if c not in ("position", "words")], F.inline("mixed_copies"))
     return rows.orderBy("position", id_col)

@@ -137,7 +137,7 @@ def contamination(
 ) -> DataFrame:
     """How much of every document occurs in benchmark items, and in which.
 
-    Returns one row per input row: the id, ``n_words``, ``n_hit`` (words inside any run of ten words
+    Returns one row per input row: the id, ``text_key`` (a hash that tells the texts of an id apart), ``n_words``, ``n_hit`` (words inside any run of ten words
     that an item has too, or inside a whole item of fewer words), ``n_items`` and ``item_ids`` (sorted
     as strings). Null and empty texts have no words and no hits; items without words occur nowhere.
     Repeated rows get the same result each, repeated items count once, and other columns are ignored.
@@ -167,6 +167,7 @@ def contamination(
     item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
     return counted.join(hits, same, "left").select(
         F.col("key.id").alias(id_col),
+        F.col("key.text").alias("text_key"),
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.size(item_ids).cast("long").alias("n_items"),

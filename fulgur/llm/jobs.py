@@ -44,7 +44,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes, and when."""
-    return curriculum.assign_positions(_table(spark, folder, "documents")).drop("source").orderBy(F.get("copies", F.lit(0))["position"], "doc_id")
+    return curriculum.assign_positions(_table(spark, folder, "documents")).drop("source", "text_key").orderBy(F.get("copies", F.lit(0))["position"], "doc_id")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=4)
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), width=4).drop("text_key")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

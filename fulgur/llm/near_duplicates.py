@@ -105,13 +105,14 @@ def _sketch(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(i, j - i),
+                    batch.column(2).slice(i, j - i),
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.int64()),
                     pa.array(layouts, pa.int32()),
                     pa.array(own, pa.binary()),
                     pa.array(below, pa.binary()),
                 ],
-                ["id", "n_shingles", "set_key", "layout", "own", "below"],
+                ["id", "text_key", "n_shingles", "set_key", "layout", "own", "below"],
             )
 
 
@@ -181,19 +182,20 @@ def near_duplicates(
     ``width`` words, or the whole sequence of a shorter text. Documents without words have an
     empty set and are linked with nothing.
 
-    Returns one row per input row: ``<id_col>, n_shingles, component_id, kept``. ``component_id``
-    is the smallest id that can be reached over links, ``kept`` is true for the row that has it.
-    Repeated rows get the same result each; an id with several texts is judged text by text. A null
-    id never becomes a component's id unless no other is there.
+    Returns one row per input row: ``<id_col>, text_key, n_shingles, component_id, kept``.
+    ``component_id`` is the smallest id that can be reached over links, ``kept`` is true for the row that
+    has it. Repeated rows get the same result each; an id with several texts is judged text by text,
+    told apart by the hash ``text_key``, and one of them is kept in each component. A null id never
+    becomes a component's id unless no other is there.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_key"))
     id_type = texts.schema["id"].dataType.simpleString()
     sketches = materialize(
         texts.mapInArrow(
             lambda it: _sketch(it, width, percent),
-            f"id {id_type}, n_shingles long, set_key long, layout int, own binary, below binary",
+            f"id {id_type}, text_key long, n_shingles long, set_key long, layout int, own binary, below binary",
         ),
         "sketches",
     )
@@ -201,7 +203,7 @@ def near_duplicates(
         sketches.filter("set_key IS NOT NULL")
         .groupBy("set_key")
         .agg(
-            F.min("id").alias("id"),
+            F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"),
             F.first("n_shingles").alias("n"),
             F.first("layout").alias("layout"),
             F.first("own").alias("own"),
@@ -220,19 +222,22 @@ def near_duplicates(
         links = found if links is None else links.unionByName(found)
         roots = connected_components(links)
     smallest = (
-        nodes.select("set_key", "id")
+        nodes.select("set_key", "first")
         .join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
         .withColumn("root", F.coalesce("root", "set_key"))
     )
-    component = smallest.groupBy("root").agg(F.min("id").alias("component_id"))
-    by_set = smallest.join(component, "root").select("set_key", "component_id")
-    result = sketches.select("id", "n_shingles", "set_key").join(by_set, "set_key", "left")
-    component_id = F.when(F.col("set_key").isNull(), F.col("id")).otherwise(F.col("component_id"))
+    component = smallest.groupBy("root").agg(F.min("first").alias("kept_row"))
+    by_set = smallest.join(component, "root").select("set_key", "kept_row")
+    result = sketches.select("id", "text_key", "n_shingles", "set_key").join(by_set, "set_key", "left")
+    alone = F.col("set_key").isNull()
+    component_id = F.when(alone, F.col("id")).otherwise(F.col("kept_row.id"))
+    is_kept = F.col("id").eqNullSafe(F.col("kept_row.id")) & (F.col("text_key") == F.col("kept_row.text_key"))
     return result.select(
         F.col("id").alias(id_col),
+        "text_key",
         "n_shingles",
         component_id.alias("component_id"),
-        F.col("id").eqNullSafe(component_id).alias("kept"),
+        (alone | is_kept).alias("kept"),
     )
 
 
@@ -240,7 +245,7 @@ def _sketches_by_layout(nodes: DataFrame) -> DataFrame:
     """A row for each set and layout it is sketched in."""
     own = F.struct(F.col("layout"), F.col("own").alias("registers"))
     below = F.struct((F.col("layout") - 1).alias("layout"), F.col("below").alias("registers"))
-    return nodes.select("set_key", "id", "n", F.inline(F.array(own, below))).filter("registers IS NOT NULL")
+    return nodes.select("set_key", "n", F.inline(F.array(own, below))).filter("registers IS NOT NULL")
 
 
 def _band_groups(nodes: DataFrame) -> DataFrame:
@@ -257,9 +262,9 @@ def _band_groups(nodes: DataFrame) -> DataFrame:
 
 def _full_sets_of(groups: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """``set_key, shingles`` of every set that has a candidate, from one text that has it."""
-    wanted = groups.select("set_key").distinct().join(nodes.select("set_key", "id"), "set_key")
+    wanted = groups.select("set_key").distinct().join(nodes.select("set_key", "first"), "set_key")
     found = (
-        texts.join(wanted, texts["id"].eqNullSafe(wanted["id"]))
+        texts.join(wanted, F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")))
         .select("set_key", "text")
         .mapInArrow(lambda it: _full_sets(it, width), "set_key long, shingles array<long>")
     )

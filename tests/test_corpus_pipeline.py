@@ -1,0 +1,25 @@
+"""The pipeline's stages on documents without an id of their own, made up for these tests."""
+
+import random
+
+import corpus_pipeline
+
+
+def test_texts_with_null_or_repeated_ids_stay_apart(spark, tmp_path):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"{a}{b}" for a in "bdfgklmn" for b in ("ar", "el", "ino", "ut")], k=40)) for _ in range(8)]
+    edited = texts[0].rsplit(" ", 1)[0] + " end"
+    item = " ".join(texts[7].split(" ")[5:25])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    ids = [None, None, None, 5, 5, 6, 7, 7]
+    rows = [(i, t, "en", "web") for i, t in zip(ids, texts, strict=True)]
+    docs = spark.createDataFrame([*rows, rows[1], (None, edited, "en", "web")], "doc_id long, text string, lang string, source string")
+
+    def left(stage, docs):
+        return sorted(r["text"] for r in stage(spark, docs, str(tmp_path)).collect())
+
+    assert left(corpus_pipeline.identify_language, docs) == sorted([*texts, texts[1], edited])
+    one_of_two = left(corpus_pipeline.drop_near_duplicates, docs)
+    assert one_of_two in (sorted(texts), sorted([*texts[1:], edited]))
+    assert left(corpus_pipeline.drop_benchmark_documents, docs) == sorted([*texts[:7], edited])
+    assert set(left(corpus_pipeline.mix_sources, docs)) == {*texts, edited}
