@@ -21,7 +21,8 @@ from fulgur.llm.words import mix
 from fulgur.operators.ranking import sized_broadcast
 from fulgur.session import ensure_importable, materialize
 
-#: Shorter lines are headings, list items or phrases that texts may well have in common.
+#: Shorter lines are headings, list items or phrases that texts may well have in common. They repeat
+#: another only if equal, and stay in the documents.
 LEAST_CHARS = 40
 #: Edits that lines of any length may be apart, and edits per 100 characters of longer ones.
 DISTANCE, PERCENT = 1, 5
@@ -130,7 +131,7 @@ def within(a: str, b: str, distance: int) -> bool:
 
 
 def _keys(batches: Iterator[pa.RecordBatch], distance: int, percent: int, size: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """``run, line, at``: the runs that represent each line, and their places in it."""
+    """``run, line, length, at``: the runs that represent each line, and their places in it."""
     common = np.unpackbits(common).astype(bool)
     half = np.uint64(1 << 63)
     for batch in batches:
@@ -154,7 +155,8 @@ def _keys(batches: Iterator[pa.RecordBatch], distance: int, percent: int, size:
                 line = np.repeat(done, counts)
                 at = places[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(len(line))]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(order[at].view(np.int64)), pa.array(lines[line]), pa.array((at - starts[line]).astype(np.int32))], ["run", "line", "at"]
+                    [pa.array(x) for x in (order[at].view(np.int64), lines[line], (ends - starts)[line].astype(np.int32), (at - starts[line]).astype(np.int32))],
+                    ["run", "line", "length", "at"],
                 )
 
 
@@ -175,10 +177,11 @@ def repeated_lines(
 ) -> DataFrame:
     """Every line that repeats an earlier one: ``<id_col>, text_key, number, like_id, like_number``.
 
-    Lines are the parts between newlines, trimmed, of at least ``least_chars`` characters; ``number``
-    counts a text's lines from 0. Earlier is by id (null first), then text, then line. A line repeats an
+    Lines are the parts between newlines, trimmed, that aren't blank; ``number`` counts a text's lines
+    from 0. Earlier is by id (null first), then text, then line. A line repeats an
     earlier one if it is equal, or if its wording first occurs after another that is near: at most
     ``distance`` edits away, or ``percent`` edits per 100 characters of the shorter line if that is more.
+    Lines of fewer than ``least_chars`` characters repeat only equal ones.
     ``like_id, like_number`` is that occurrence. ``text_key`` tells the texts of a repeated id apart;
     fully repeated rows count as one text. Null texts have no lines.
     """
@@ -188,18 +191,23 @@ def repeated_lines(
     # A text is hashed before it is cut: beside the cut, the hash would be taken again for every line.
     parts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), F.split(text, "\n").alias("parts"))
     cut = parts.select("id", "text_key", F.posexplode("parts").alias("number", "raw"))
-    lines = cut.select("id", "text_key", "number", F.trim("raw").alias("line_text")).filter(F.length("line_text") >= least_chars)
+    lines = cut.select("id", "text_key", "number", F.trim("raw").alias("line_text")).filter(F.col("line_text").rlike(r"\S"))
     lines = lines.withColumn("line", F.xxhash64("line_text"))
+    long = lines.filter(F.length("line_text") >= least_chars).select("line", "line_text")
     place = F.struct("id", "text_key", "number")
     places = materialize(lines.select("line", F.length("line_text").alias("length"), place.alias("place")), "line_places")
     firsts = materialize(places.groupBy("line").agg(F.min("place").alias("first"), F.first("length").alias("length")), "line_firsts")
     size = run_length(least_chars, distance, percent)
-    common = _common_runs(lines, firsts.count(), size)
-    keys = lines.select("line", "line_text").mapInArrow(lambda it: _keys(it, distance, percent, size, common), "run long, line long, at int")
+    common = _common_runs(long, firsts.filter(F.col("length") >= least_chars).count(), size)
+    keys = long.mapInArrow(lambda it: _keys(it, distance, percent, size, common), "run long, line long, length int, at int")
     run = Window.partitionBy("run")
-    shared = keys.withColumns({"x": F.min("line").over(run), "y": F.max("line").over(run)}).filter("x != y")
+    by_length = run.orderBy("length")
+    # If any line of a run is near in length, the next shorter or the next longer one is.
+    beside = {"shorter": F.lag("length").over(by_length), "longer": F.lead("length").over(by_length)}
+    alike = _alike(F.col("shorter"), F.col("length"), distance, percent) | _alike(F.col("length"), F.col("longer"), distance, percent)
+    shared = keys.withColumns({"x": F.min("line").over(run), "y": F.max("line").over(run), **beside}).filter("x != y").filter(alike)
     meeting = shared.groupBy("run", "line").agg(F.min("at").alias("low"), F.max("at").alias("high"))
-    found = _earlier_neighbours(materialize(meeting, "line_runs").join(firsts, "line"), lines.select("line", "line_text"), firsts, distance, percent)
+    found = _earlier_neighbours(materialize(meeting, "line_runs").join(firsts, "line"), long, firsts, distance, percent)
     verdict = firsts.drop("length").join(found, "line", "left")
     judged = places.join(verdict, "line").filter("place != first OR like IS NOT NULL")
     like = F.coalesce("like", "first")
@@ -208,6 +216,11 @@ def repeated_lines(
     )
 
 
+def _alike(shorter: Column, longer: Column, distance: int, percent: int) -> Column:
+    """Whether lines of two lengths can be near."""
+    return F.coalesce(longer - shorter <= F.greatest(F.lit(distance), F.floor(shorter * percent / 100)), F.lit(False))
+
+
 def _may_be_near(distance: int, percent: int) -> Column:
     """Whether lengths and places of a shared run allow two lines to be near."""
     most = F.greatest(F.lit(distance), F.floor(F.least("length", "hub_length") * percent / 100))
@@ -243,17 +256,21 @@ def _earlier_neighbours(meeting: DataFrame, texts: DataFrame, firsts: DataFrame,
             return found
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **search) -> DataFrame:
-    """``docs`` without their repeated lines, in the same columns.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS, **search) -> DataFrame:
+    """``docs`` without their repeated lines of at least ``least_chars`` characters, in the same columns.
 
     A document goes only if nothing but white space is left of it. Texts without repeated lines stay as
     they are, null and empty ones too.
     """
-    found = repeated_lines(docs, id_col, text_col, **search)
+    found = repeated_lines(docs, id_col, text_col, least_chars=least_chars, **search)
     gone = found.groupBy(F.col(id_col).alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("number").alias("gone_lines"))
     same = F.col(id_col).eqNullSafe(F.col("gone_id")) & (F.xxhash64(text_col) == F.col("gone_key"))
     joined = docs.join(gone, same, "left")
-    left = F.array_join(F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("gone_lines", i)), "\n")
+
+    def stays(line: Column, number: Column) -> Column:
+        return (F.length(F.trim(line)) < least_chars) | ~F.array_contains("gone_lines", number)
+
+    left = F.array_join(F.filter(F.split(text_col, "\n"), stays), "\n")
     cleaned = joined.withColumn("left_text", F.when(F.col("gone_lines").isNull(), F.col(text_col)).otherwise(left))
     has_own = F.col("gone_lines").isNull() | F.col("left_text").rlike(r"\S")
     return cleaned.filter(has_own).select(*[F.col("left_text").alias(c) if c == text_col else F.col(c) for c in docs.columns])

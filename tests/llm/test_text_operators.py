@@ -176,7 +176,7 @@ def test_longer_lines_may_differ_by_more(spark):
     expected = set()
     for i, (_, line) in enumerate(rows):
         earlier = [x for _, x in rows[i // 5 * 5 : i]]
-        if any(edits(line, x) <= max(1, min(len(line), len(x)) // 20) for x in earlier if min(len(line), len(x)) >= 40) and len(line) >= 40:
+        if line in earlier or any(min(len(line), len(x)) >= 40 and edits(line, x) <= min(len(line), len(x)) // 20 for x in earlier):
             expected.add(i)
     found = line_dedup.repeated_lines(frame(spark, [line for _, line in rows]))
     assert len(expected) > 16
@@ -190,6 +190,12 @@ def test_documents_keep_their_own_lines(spark):
     assert left == {0: texts[0], 1: "A short text of its own.", 3: None, 4: ""}
 
 
+def test_short_lines_repeat_equal_ones_and_stay(spark):
+    docs = frame(spark, ["Contents\n\nOne", "Contents\n\n \nTwo", "Contentz"])
+    assert [(r["doc_id"], r["number"], r["like_id"]) for r in line_dedup.repeated_lines(docs).collect()] == [(1, 0, 0)]
+    assert sorted(r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()) == ["Contents\n\n \nTwo", "Contents\n\nOne", "Contentz"]
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rng = random.Random(2)
     lengths = [0, 5, 0, 70_000, 1, *[rng.randrange(400) for _ in range(300)]]
