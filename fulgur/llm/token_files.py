@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fulgur.session import ensure_importable
+from fulgur.session import ensure_importable, materialize
 
 BLOCK_BYTES = 8 << 20
 
@@ -51,15 +51,17 @@ def token_counts(spark: SparkSession, folder: str, end_id: int, width: int = 2)
     files = spark.read.format("binaryFile").load(folder).select("path", "length").filter("length > 0")
     blocks = files.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(BLOCK_BYTES).cast("long"))).alias("start"))
     dealt = blocks.repartition("path", "start")
-    scanned = dealt.mapInArrow(lambda it: _scan(it, end_id, width), "path string, block long, ends array<long>")
+    scanned = materialize(dealt.mapInArrow(lambda it: _scan(it, end_id, width), "path string, block long, ends array<long>"), "token_blocks")
+    # A file's blocks meet in one task, so only their last ends and counts go there.
+    sizes = scanned.select("path", "block", F.array_max("ends").alias("last"), F.size("ends").alias("n"))
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    stitched = scanned.withColumns(
+    before = sizes.withColumns(
         {
-            "before": F.coalesce(F.max(F.array_max("ends")).over(earlier), F.lit(-1).cast("long")),
-            "seen": F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0).cast("long")),
+            "before": F.coalesce(F.max("last").over(earlier), F.lit(-1).cast("long")),
+            "seen": F.coalesce(F.sum("n").over(earlier), F.lit(0).cast("long")),
         }
-    )
+    ).drop("last", "n")
     start = F.when(F.col("i") == 0, F.col("before")).otherwise(F.get("ends", F.col("i") - 1)) + 1
-    return stitched.select("path", "before", "seen", "ends", F.posexplode("ends").alias("i", "end")).select(
+    return scanned.join(before, ["path", "block"]).select("path", "before", "seen", "ends", F.posexplode("ends").alias("i", "end")).select(
         "path", (F.col("seen") + F.col("i")).alias("number"), start.alias("start"), (F.col("end") - start).alias("n_tokens")
     )

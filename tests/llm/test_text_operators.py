@@ -207,6 +207,17 @@ def test_token_files_round_trip(spark, tmp_path):
     assert [r["number"] for r in rows] == list(range(len(lengths)))
 
 
+def test_token_blocks_are_stitched_without_their_ends(spark, tmp_path):
+    (tmp_path / "a.bin").write_bytes(bytes([1, 0, 7, 0, 2, 0]))
+
+    def windows(plan):
+        below = [plan.children().apply(i) for i in range(plan.children().size())]
+        return [plan] * (plan.nodeName() == "Window") + [w for p in below for w in windows(p)]
+
+    found = windows(token_counts(spark, str(tmp_path), 7)._jdf.queryExecution().optimizedPlan())
+    assert found and all("array" not in w.schema().simpleString() for w in found)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     h = {"etag": "a", "x": "stored", "date": "1"}
     rows = [
