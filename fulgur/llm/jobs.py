@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulgur.llm import curriculum, decontamination, language, line_dedup, near_duplicates, quality_model, quality_rules, toxicity
+from fulgur.llm import addressable_ids, collocations, curriculum, decontamination, language, line_dedup, near_duplicates, quality_model, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +77,17 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a document that nearly repeats an earlier line of the corpus."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents")).drop("text_key")
+
+
+def document_ids(spark: SparkSession, folder: str, tokenizer_file: str | None = None, end_id: int = 2) -> DataFrame:
+    """Place, length and checksum of every document in the token files written from all texts.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, unless given.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return addressable_ids.read_id_files(addressable_ids.write_id_files(_table(spark, folder, "documents"), tokenizer_file, end_id))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two or three words that stick together most, for each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
