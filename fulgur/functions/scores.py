@@ -67,8 +67,11 @@ def logit(p: Column | str) -> Column:
 
 
 def logit_of(threshold: float) -> float:
+    """The log-odds of a threshold; infinite where it can't be passed (1) or missed (0)."""
     import math
 
+    if threshold in (0.0, 1.0):
+        return math.copysign(math.inf, threshold - 0.5)
     return math.log(threshold / (1.0 - threshold))
 
 

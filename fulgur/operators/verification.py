@@ -325,8 +325,10 @@ def weighted_log_loss(
     """Mean class-weighted binary cross-entropy, with the positive weight negatives/positives.
 
     The loss is linear in the weight, so one aggregation gives both the weight and the loss:
-    ``mean(w*y*softplus(-z) + (1-y)*softplus(z)) = (w*sum(A) + sum(B)) / n``.
+    ``mean(w*y*softplus(-z) + (1-y)*softplus(z)) = (w*sum(A) + sum(B)) / n``. Rows without a score
+    have no loss and are left out.
     """
+    scores = scores.filter(F.col(score).isNotNull() & ~F.isnan(score))
     p = F.least(F.greatest(F.col(score).cast("double"), F.lit(eps)), F.lit(1.0 - eps))
     z = F.log(p / (F.lit(1.0) - p))
     y = F.col(target).cast("double")

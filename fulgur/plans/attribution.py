@@ -179,7 +179,7 @@ def attribution_histograms(spark: SparkSession, data_dir: str, bins: int = 50, t
     width = F.col("hi") - F.col("lo")
     place = F.floor(F.try_divide((F.col("x") - F.col("lo")) * bins, width)).cast("int")
     # One range for each of the 21 quantities.
-    binned = long.join(F.broadcast(ranges), "quantity").withColumn("bin", F.coalesce(F.least(place, F.lit(bins - 1)), F.lit(0)))
+    binned = long.join(F.broadcast(ranges), "quantity").withColumn("bin", F.when(place.isNull(), 0).otherwise(F.least(place, F.lit(bins - 1))))
     return binned.groupBy("quantity", "outcome", "bin").agg(
         F.first(F.col("lo") + F.col("bin") * width / bins).alias("lower"), F.count("*").alias("count")
     )

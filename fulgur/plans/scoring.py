@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fulgur.functions.calendar import constant, timestamp_from_parts
 from fulgur.functions.grid import with_cell_index
 from fulgur.functions.scores import outcome, outcome_code
-from fulgur.operators import cycles, sampling, summaries, verification
+from fulgur.operators import calibration, cycles, sampling, storms, summaries, verification
 from fulgur.operators.cycles import attach_region
 from fulgur.operators.grids import crop_to
 from fulgur.operators.neighbourhood import fractions_skill
@@ -277,3 +277,18 @@ def distribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     surface = crop_to(tables.surface_fields(SURFACE_PREDICTORS), test_hours, ["ts"])
     joined = classes.join(surface, ["ts", "longitude", "latitude"], "inner")
     return summaries.distribution_summary(joined, ["outcome"], SURFACE_PREDICTORS)
+
+
+def calibrated_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test scores turned into event probabilities, as learnt from the validation rows."""
+    tables = Tables(spark, data_dir)
+    knots = calibration.fit_isotonic(tables.network_scores("val"), "output", "target")
+    return calibration.apply_isotonic(tables.network_scores("test").select(*KEY, F.col("output").cast("double").alias("output")), "output", knots)
+
+
+def storm_events(spark: SparkSession, data_dir: str, threshold: float | None = None) -> DataFrame:
+    """Storms of neighbouring lightning cell-hours, and how many of their members the network caught."""
+    tables = Tables(spark, data_dir)
+    t = val_threshold(tables) if threshold is None else threshold
+    scores = tables.network_scores("test").select("longitude", "latitude", timestamp_from_parts().alias("ts"), "output")
+    return storms.storm_events(tables.flashes().filter("flash > 0.5"), scores, t)
