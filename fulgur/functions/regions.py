@@ -19,7 +19,8 @@ def region(longitude="longitude", latitude="latitude", altitude="altitude") -> C
     lon, lat, alt = F.col(longitude), F.col(latitude), F.col(altitude)
     north = ((lon < 12) & (lat >= 47.0)) | ((lon >= 12) & (lat >= 47.5))
     return (
-        F.when(alt >= HIGH_ALTITUDE, "HA")
+        F.when(F.isnan(alt), None)
+        .when(alt >= HIGH_ALTITUDE, "HA")
         .when(alt < LOW_ALTITUDE, "FL")
         .when(north, "NMR")
         .when(alt.isNotNull(), "SMR")

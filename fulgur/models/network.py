@@ -27,7 +27,7 @@ from fulgur.functions.scores import softplus
 from fulgur.models import mlp
 from fulgur.operators import verification
 from fulgur.schema import KEY, N_FEATURES
-from fulgur.session import ensure_importable
+from fulgur.session import ensure_importable, path_exists
 
 
 # Fewest mini-batches a partition runs between two weight averages.
@@ -151,9 +151,11 @@ def _val_metrics(val: DataFrame, vec: np.ndarray, cfg: NetworkConfig) -> dict:
         loss = rows.agg(F.avg(F.lit(pw[0]) * y * softplus(-z) + (1 - y) * softplus(z))).collect()[0][0]
         best = verification.f1_threshold(rows.withColumn("_all", F.lit(0)), ["_all"]).collect()
         t = best[0]["threshold"] if best else 0.5
-        c = verification.confusion(rows, t).select(verification.skill_columns()["mcc"].alias("mcc")).collect()
+        report = verification.skill_report(rows, t).collect()[0].asDict()
+        calibration = verification.calibration_threshold(rows)
         rows.unpersist()
-        return {"val_loss": float(loss), "mcc": float(c[0]["mcc"]) if c else None, "used_threshold": float(t)}
+        return {"val_loss": float(loss), "used_threshold": float(t), "threshold_f1": float(t),
+                "threshold_calibration": calibration, **report}
     terms = []
     lab = scored.select(
         "_label",
@@ -171,13 +173,22 @@ def _write_row(spark: SparkSession, path: str, row: dict, schema: str) -> None:
 
 
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, mcc double, used_threshold double"
+#: Validation scores stored for every epoch of a network with one output.
+SCORE_FIELDS = {
+    "val_loss": "double", "rows": "bigint", "positives": "bigint", "threshold_calibration": "double",
+    "threshold_f1": "double", "used_threshold": "double", "tp": "bigint", "fp": "bigint", "fn": "bigint", "tn": "bigint",
+    **dict.fromkeys(["accuracy", "false_alarm_rate", "true_negative_rate", "true_positive_rate",
+                     "critical_success_index", "mcc", "roc_auc", "prc_auc"], "double"),
+}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _ddl(fields: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in fields.items())
+
+
+def epoch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The validation scores that a training run in ``out_dir`` stored at the end of each epoch."""
+    return spark.read.schema(f"{_ddl(SCORE_FIELDS)}, epoch int").parquet(f"{out_dir}/scores").select("epoch", *SCORE_FIELDS)
 
 
 def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> DataFrame:
@@ -202,8 +213,8 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
 
     history: list[dict] = []
     vec = mlp.init(cfg.shapes(), cfg.seed)
-    if _exists(spark, f"{out_dir}/history"):
-        history = [r.asDict() for r in spark.read.parquet(f"{out_dir}/history").orderBy("epoch").collect()]
+    if path_exists(spark, f"{out_dir}/history"):
+        history = [r.asDict() for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{out_dir}/history").orderBy("epoch").collect()]
         if history:
             last = history[-1]["epoch"]
             w = spark.read.parquet(f"{out_dir}/weights").filter(F.col("epoch") == last).collect()
@@ -219,8 +230,10 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
         vec, train_loss = _average(_train_partitions(rows, vec, cfg, epoch))
         metrics = _val_metrics(vrows, vec, cfg)
         row = {"epoch": epoch, "train_loss": float(train_loss), **metrics}
+        if cfg.n_out == 1:
+            _write_row(spark, f"{out_dir}/scores/epoch={epoch}", {k: row[k] for k in SCORE_FIELDS}, _ddl(SCORE_FIELDS))
         _write_row(spark, f"{out_dir}/weights/epoch={epoch}", {"w": vec.tolist()}, "w array<double>")
-        _write_row(spark, f"{out_dir}/history/epoch={epoch}", {k: row[k] for k in row if k != "epoch"},
+        _write_row(spark, f"{out_dir}/history/epoch={epoch}", {k: row[k] for k in ("train_loss", "val_loss", "mcc", "used_threshold")},
                    "train_loss double, val_loss double, mcc double, used_threshold double")
         history.append(row)
         if row["val_loss"] < best:

@@ -369,3 +369,23 @@ def skill_summary(spark: SparkSession, scores: DataFrame, threshold: float, scor
     return counts.select(
         "threshold", "tp", "fp", "fn", "tn", *[v.alias(k) for k, v in skill_columns().items()], "roc_auc", "prc_auc"
     )
+
+
+def skill_report(scores: DataFrame, threshold: float, score="output", target="target") -> DataFrame:
+    """As :func:`skill_summary`, with the numbers and rates of observed and predicted events and F1.
+
+    Always one row; without any scored row its counts are 0 and its rates null.
+    """
+    summary = skill_summary(scores.sparkSession, scores, threshold, score, target)
+    one = scores.sparkSession.range(1).select(F.lit(float(threshold)).alias("used_threshold"))
+    # Both sides have one row at most.
+    filled = one.join(F.broadcast(summary), F.col("used_threshold") == F.col("threshold"), "left").fillna(0, ["tp", "fp", "fn", "tn", "mcc"])
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    rows, positives = tp + fp + fn + tn, tp + fn
+    return filled.select(
+        "used_threshold", rows.alias("rows"), positives.alias("positives"),
+        safe_div(positives, rows).alias("observed_rate"), safe_div(tp + fp, rows).alias("predicted_rate"),
+        "tp", "fp", "fn", "tn",
+        "accuracy", "false_alarm_rate", "true_negative_rate", "true_positive_rate", "critical_success_index",
+        F.coalesce(safe_div(2 * tp, 2 * tp + fp + fn), F.lit(0.0)).alias("f1"), "mcc", "roc_auc", "prc_auc",
+    )

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from fulgur.functions.calendar import day_of_year, sim_day
 from fulgur.functions.grid import with_cell_index
 from fulgur.functions.profiles import cloud_relative_height as relative_height
+from fulgur.functions.regions import region
 from fulgur.operators import features, grids, labels, profiles, splits
 from fulgur.operators.sampling import sample_profiles
-from fulgur.schema import LEVEL_VARS, N_LEVELS, POINT
-from fulgur.session import materialize, scratch_path, shared_dir
-from fulgur.sources.tables import Tables
+from fulgur.plans import ingest
+from fulgur.schema import KEY, LEVEL_VARS, N_LEVELS, POINT
+from fulgur.session import scratch_path
+from fulgur.sources.catalogue import Catalogue, fingerprint
+from fulgur.sources.tables import Tables, read_delimited
 
 
 def level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,21 +88,18 @@ def cell_hour_features(spark: SparkSession, data_dir: str, out_dir: str | None =
     """The central cell-hour feature table over all months, built into a Parquet table.
 
     Months missing from any source are reported first. The table is written month by month,
-    partitioned by year and month under ``out_dir`` (by default a fresh folder under the shared
-    folder); a rerun replaces a month's rows and a stopped build resumes with the months left.
-    Returns the stored table.
+    partitioned by year and month, into ``out_dir`` or the store that other jobs read it from. A
+    stopped build resumes with the months left. Returns the stored table.
     """
-    from fulgur.plans.ingest import build_cell_hours
-
-    out = out_dir or scratch_path(spark, "cell_hour_features")
-    stored = build_cell_hours(spark, data_dir, out)
-    return stored.select(*features.CELL_HOUR_COLUMNS)
+    if out_dir is not None:
+        return ingest.build_cell_hours(spark, data_dir, out_dir).select(*features.CELL_HOUR_COLUMNS)
+    ingest.check_coverage(Tables(spark, data_dir))
+    return ingest.stored_cell_hours(spark, data_dir)
 
 
 def normalized_features(spark: SparkSession, data_dir: str, method: str = "minmax") -> DataFrame:
     """Model input vectors (671 floats) and labels, normalised with the rows' own statistics."""
-    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
-    return features.normalized_features(table, method)
+    return features.normalized_features(ingest.stored_cell_hours(spark, data_dir), method)
 
 
 def cloud_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,32 +129,85 @@ def batch_trim(spark: SparkSession, data_dir: str, m: int = 1024, seed: int = 13
     return splits.trim_to_multiple(fl, POINT, m, seed)
 
 
+def _write_feature_splits(table: DataFrame, path: str, fraction: float, seed: int, test_year: int | None) -> None:
+    year = table.agg(F.max("year")).collect()[0][0] if test_year is None else test_year
+    splits.write_splits(splits.holdout(table, year, "daysim", fraction, seed), path)
+
+
+def store_splits(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 1337,
+                 test_year: int | None = None, catalogue: Catalogue | None = None, reuse: bool = False) -> str:
+    """Stores the feature table cut into train, val and test as a new snapshot; returns its name.
+
+    ``reuse`` takes the newest snapshot of the same tables and settings instead, if there is one.
+    """
+    catalogue = catalogue or Catalogue(spark)
+    built_from = fingerprint(spark, data_dir, ingest.FEATURE_SOURCES)
+    settings = {"fraction": fraction, "seed": seed, "test_year": test_year}
+
+    def write(path: str) -> None:
+        _write_feature_splits(ingest.stored_cell_hours(spark, data_dir, catalogue), path, **settings)
+
+    store = catalogue.find_or_store if reuse else catalogue.store
+    return store(write, "feature-splits", built_from, **settings)
+
+
 def feature_splits(spark: SparkSession, data_dir: str, test_year: int | None = None, fraction: float = 0.2,
                    seed: int = 1337, out_dir: str | None = None) -> DataFrame:
     """Cell-hours split into train and val (whole days, 80/20) and the held-out test year.
 
-    The feature table is written once into the shared folder, split in one pass, and each split
-    written as its own Parquet folder partitioned by year and hour (by default under the shared
-    folder). Returns the key, day number and split of every row, read back from those folders.
+    Each split is written as its own Parquet folder, partitioned by year and hour: into ``out_dir``,
+    or as a new snapshot that ``newest_stored_split`` finds. Returns the key, day number and split
+    of every row.
     """
-    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
-    if test_year is None:
-        test_year = table.agg(F.max("year")).collect()[0][0]
-    out = out_dir or scratch_path(spark, "feature_splits")
-    splits.write_splits(splits.holdout(table, test_year, "daysim", fraction, seed), out)
-    keys = ["longitude", "latitude", "year", "month", "day", "hour", "daysim", "split"]
-    return spark.read.parquet(out).select(*keys)
+    if out_dir is None:
+        catalogue = Catalogue(spark)
+        out_dir = catalogue.path(store_splits(spark, data_dir, fraction, seed, test_year, catalogue))
+    else:
+        _write_feature_splits(ingest.stored_cell_hours(spark, data_dir), out_dir, fraction, seed, test_year)
+    return spark.read.parquet(out_dir).select(*KEY, "daysim", "split")
+
+
+def newest_stored_split(spark: SparkSession, data_dir: str, split: str = "test", snapshot: str | None = None,
+                        catalogue: Catalogue | None = None) -> DataFrame:
+    """The rows of one split as a run of ``feature_splits`` stored them, with all feature columns.
+
+    Without a name, the newest snapshot built from the tables as they are now is read; if there is
+    none, one is stored first. Only the chosen split's files are read. An unknown split or snapshot
+    raises a ``ValueError``.
+    """
+    if split not in ("train", "val", "test"):
+        raise ValueError(f"unknown split {split!r}: use train, val or test")
+    catalogue = catalogue or Catalogue(spark)
+    if snapshot is None:
+        snapshot = catalogue.newest("feature-splits", fingerprint(spark, data_dir, ingest.FEATURE_SOURCES))
+        snapshot = snapshot or store_splits(spark, data_dir, catalogue=catalogue)
+    elif not catalogue.known(snapshot, "feature-splits"):
+        raise ValueError(f"unknown snapshot {snapshot!r}")
+    stored = spark.read.parquet(catalogue.path(snapshot))
+    return stored.filter(F.col("split") == split).select(*features.CELL_HOUR_COLUMNS)
 
 
 def shifted_day_splits(spark: SparkSession, data_dir: str, test_year: int | None = None, fraction: float = 0.2,
                        seed: int = 1337, out_dir: str | None = None) -> DataFrame:
     """As ``feature_splits`` with days that start at 06:00, so a night's convection stays in one split."""
-    table = materialize(features.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
+    table = ingest.stored_cell_hours(spark, data_dir).withColumn("daysim_shifted", sim_day("ts", shifted=True))
     if test_year is None:
         test_year = table.agg(F.max("year")).collect()[0][0]
     out = out_dir or scratch_path(spark, "shifted_day_splits")
-    splits.write_splits(splits.holdout(table.withColumn("daysim_shifted", sim_day("ts", shifted=True)), test_year, "daysim_shifted", fraction, seed), out)
-    return spark.read.parquet(out).select("longitude", "latitude", "year", "month", "day", "hour", "daysim_shifted", "split")
+    splits.write_splits(splits.holdout(table, test_year, "daysim_shifted", fraction, seed), out)
+    return spark.read.parquet(out).select(*KEY, "daysim_shifted", "split")
+
+
+def cell_regions(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """Grid cells from a CSV file with a header, each with its region.
+
+    Without ``csv_path`` the cell table is exported as CSV first, and that file is read.
+    """
+    if csv_path is None:
+        csv_path = scratch_path(spark, "grid_cells_csv")
+        Tables(spark, data_dir).grid_cells().write.csv(csv_path, header=True, nullValue="-")
+    cells = read_delimited(spark, csv_path, {"longitude": "float", "latitude": "float", "altitude": "double"})
+    return cells.withColumn("subdomain", region())
 
 
 def mosaic_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,23 +236,14 @@ def grid_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return grids.grid_listing(Tables(spark, data_dir).grid_cells())
 
 
-def gridded_sources(tables: Tables) -> dict[str, DataFrame]:
-    return {
-        "model_levels": tables.raw("model_levels", POINT),
-        "surface_fields": tables.raw("surface_fields", POINT),
-        "surface_pressure": tables.raw("surface_pressure", POINT),
-        "flashes": tables.raw("flashes", POINT),
-    }
-
-
 def source_coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months missing from any gridded source relative to the union of months."""
-    return grids.month_coverage(gridded_sources(Tables(spark, data_dir)))
+    return grids.month_coverage(ingest.gridded_sources(Tables(spark, data_dir)))
 
 
 def alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-hours present in some gridded sources but missing from others."""
-    return grids.alignment(gridded_sources(Tables(spark, data_dir)))
+    return grids.alignment(ingest.gridded_sources(Tables(spark, data_dir)))
 
 
 def crop_to_flashes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.operators import features, grids
-from fulgur.plans.gridded import gridded_sources
+from fulgur.schema import POINT
+from fulgur.session import path_exists
+from fulgur.sources.catalogue import Catalogue, fingerprint
 from fulgur.sources.tables import Tables
 
 
@@ -20,6 +22,15 @@ class MissingMonths(RuntimeError):
     """Some gridded source lacks months that others have."""
 
 
+def gridded_sources(tables: Tables) -> dict[str, DataFrame]:
+    return {
+        "model_levels": tables.raw("model_levels", POINT),
+        "surface_fields": tables.raw("surface_fields", POINT),
+        "surface_pressure": tables.raw("surface_pressure", POINT),
+        "flashes": tables.raw("flashes", POINT),
+    }
+
+
 def check_coverage(tables: Tables) -> None:
     missing = grids.month_coverage(gridded_sources(tables)).orderBy("source", "year", "month").collect()
     if missing:
@@ -58,11 +69,10 @@ def month_groups(sizes: dict[tuple[int, int], int], months: list[tuple[int, int]
 
 
 def done_months(spark: SparkSession, out_dir: str) -> set[tuple[int, int]]:
-    try:
-        rows = spark.read.parquet(f"{out_dir}/_progress").collect()
-    except Exception:
+    path = f"{out_dir}/_progress"
+    if not path_exists(spark, path):
         return set()
-    return {(r["year"], r["month"]) for r in rows}
+    return {(r["year"], r["month"]) for r in spark.read.schema("year int, month int").parquet(path).collect()}
 
 
 def write_months(table: DataFrame, out_dir: str) -> None:
@@ -82,15 +92,18 @@ def build_cell_hours(
     job_cell_hours: int = JOB_CELL_HOURS,
     tables: Tables | None = None,
     redo: bool = False,
+    check: bool = True,
 ) -> DataFrame:
     """Builds (or resumes building) the feature table in ``out_dir``; returns the stored table.
 
     ``months`` limits the run to some months (default: all); ``redo`` rebuilds them even when
     already recorded as finished. Consecutive months are packed into Spark jobs of at most
-    ``job_cell_hours`` cell-hours, and each group is recorded when written.
+    ``job_cell_hours`` cell-hours, and each group is recorded when written. ``check`` refuses
+    sources that lack months which others have; without it such months have no rows.
     """
     tables = tables or Tables(spark, data_dir)
-    check_coverage(tables)
+    if check:
+        check_coverage(tables)
     sizes = month_sizes(tables)
     wanted = months or sorted(sizes)
     finished = set() if redo else done_months(spark, out_dir)
@@ -101,6 +114,25 @@ def build_cell_hours(
     return spark.read.parquet(f"{out_dir}/table")
 
 
+#: The tables that cell-hour features are built from.
+FEATURE_SOURCES = ("model_levels", "surface_fields", "surface_pressure", "surface_geopotential", "flashes", "hybrid_levels")
+
+
+def stored_cell_hours(spark: SparkSession, data_dir: str, catalogue: Catalogue | None = None) -> DataFrame:
+    """The feature table of these source tables, from the store; built there first if it is missing.
+
+    A build that was stopped goes on with the months left. Once a source table changes, the next
+    call builds a new table. Run one build of the same tables at a time.
+    """
+    catalogue = catalogue or Catalogue(spark)
+    built_from = fingerprint(spark, data_dir, FEATURE_SOURCES)
+    name = f"cell-hours-{built_from}"
+    if not catalogue.known(name, "cell-hours"):
+        build_cell_hours(spark, data_dir, catalogue.path(name), check=False)
+        catalogue.enter(name, "cell-hours", built_from)
+    return spark.read.parquet(f"{catalogue.path(name)}/table").select(*features.CELL_HOUR_COLUMNS)
+
+
 def incremental_cell_hours(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Streams every gridded source of ``data_dir`` to its end and returns the maintained table."""
     from fulgur.schema import KEY

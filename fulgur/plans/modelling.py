@@ -1,14 +1,16 @@
-"""Model jobs: train the network, pick its epoch, score the test year, read hidden activations,
-explain its logits, and fit the additive baseline.
+"""Model jobs: train the network, pick its epoch, score and explain the test year, fit the additive
+baseline, and compare the two.
 
-Model input is built from the cell-hour table: the test year is held out, the other years split
-by whole days into train (80 %) and val (20 %), features normalised per variable with train
-statistics. The input table is checkpointed into the shared folder, which cuts its lineage: the
-training loop reads it many times and a lost executor then re-reads it instead of re-deriving it.
+Model input comes from the stored feature splits: the test year is held out, the other years are
+split by whole days into train (80 %) and val (20 %), and features are normalised per variable with
+train statistics. Inputs, training runs and baselines are kept in the store, each under what it was
+built from, so jobs share them, a stopped run resumes, and changed tables start new ones.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +21,14 @@ from fulgur.models import additive, network
 from fulgur.models.explain import explain
 from fulgur.models.network import NetworkConfig
 from fulgur.operators import features as feature_ops
-from fulgur.operators import splits, verification
-from fulgur.plans.scoring import write_report
-from fulgur.schema import BASELINE_KEY, KEY
-from fulgur.session import materialize, scratch_path, shared_dir
-from fulgur.sources.tables import Tables
+from fulgur.operators import verification
+from fulgur.plans.gridded import store_splits
+from fulgur.plans.scoring import read_report, write_report
+from fulgur.schema import BASELINE_KEY, KEY, LEVEL_VARS
+from fulgur.session import path_exists
+from fulgur.sources.catalogue import Catalogue
+
+LABELS = ["flash", "flash_windowed_sum", "flash_windowed_max"]
 
 
 def labels_for(mode: int):
@@ -36,41 +41,40 @@ def labels_for(mode: int):
     raise ValueError(f"unknown target mode {mode}: use 1, 2 or 3")
 
 
-def model_inputs(spark: SparkSession, data_dir: str, mode: int = 1, fraction: float = 0.2, seed: int = 1337,
-                 stats_dir: str | None = None) -> tuple[DataFrame, int]:
-    """Split, normalised model input rows: ``KEY, split, flash, features, label``."""
-    shared_dir(spark)
-    table = materialize(feature_ops.cell_hour_features(Tables(spark, data_dir)), "cell_hours")
-    test_year = table.agg(F.max("year")).collect()[0][0]
-    split = splits.holdout(table, test_year, "daysim", fraction, seed)
-    stats = feature_ops.feature_statistics(split.filter(F.col("split") == "train"))
-    if stats_dir is not None:
-        stats.coalesce(1).write.mode("overwrite").parquet(stats_dir)
-    params = feature_ops.normalisation(feature_ops.stats_dict(stats), "minmax")
-    inputs = split.select(
-        *KEY, "split", "flash",
-        feature_ops.assemble_features(split, params).alias("features"),
-        labels_for(mode).alias("label"),
-    )
-    return materialize(inputs, "model_input"), test_year
+def model_inputs(spark: SparkSession, data_dir: str, seed: int = 1337, catalogue: Catalogue | None = None) -> str:
+    """Folder of the model input: ``rows`` (``KEY, split``, labels, normalised ``features``) and the
+    ``normalisation`` statistics of its train rows."""
+    catalogue = catalogue or Catalogue(spark)
+    snapshot = store_splits(spark, data_dir, seed=seed, catalogue=catalogue, reuse=True)
 
+    def write(path: str) -> None:
+        split = spark.read.parquet(catalogue.path(snapshot))
+        feature_ops.feature_statistics(split.filter(F.col("split") == "train")).coalesce(1).write.parquet(f"{path}/normalisation")
+        stats = feature_ops.stats_dict(spark.read.parquet(f"{path}/normalisation"))
+        vector = feature_ops.assemble_features(split, feature_ops.normalisation(stats, "minmax"))
+        rows = split.select(*KEY, "split", *LABELS, vector.alias("features"))
+        rows.write.partitionBy("split").parquet(f"{path}/rows")
 
-def model_dir(spark: SparkSession, data_dir: str, cfg: NetworkConfig) -> str:
-    """Folder of the run for this data and configuration, so later jobs resume it."""
-    import hashlib
-    import json
-    import os
+    return catalogue.path(catalogue.find_or_store(write, "model-input", snapshot))
 
-    from fulgur import __version__
 
-    ident = json.dumps([os.path.abspath(data_dir), network.config_dict(cfg), __version__], sort_keys=True, default=str)
-    return f"{shared_dir(spark)}/fulgur-models/network-{hashlib.sha1(ident.encode()).hexdigest()[:16]}"
+def run_name(inputs_dir: str, cfg: NetworkConfig) -> str:
+    """Name of the training run of a configuration on these inputs, so that later jobs resume it."""
+    ident = json.dumps([inputs_dir, network.config_dict(cfg)], sort_keys=True)
+    return f"network-{hashlib.sha256(ident.encode()).hexdigest()[:24]}"
 
 
 def train(spark: SparkSession, data_dir: str, out_dir: str | None, cfg: NetworkConfig) -> tuple[DataFrame, DataFrame, str]:
-    """Trains (or resumes) the network; a finished run in ``out_dir`` is reused as it is."""
-    out = out_dir or model_dir(spark, data_dir, cfg)
-    inputs, _ = model_inputs(spark, data_dir, cfg.mode, seed=cfg.seed, stats_dir=f"{out}/normalisation")
+    """Trains (or resumes) the network; returns its history, the model input and the run's folder.
+
+    Without ``out_dir`` the run lies in the store, under the inputs and settings it belongs to.
+    """
+    catalogue = Catalogue(spark)
+    inputs_dir = model_inputs(spark, data_dir, cfg.seed, catalogue)
+    out = out_dir or catalogue.path(run_name(inputs_dir, cfg))
+    if not path_exists(spark, f"{out}/normalisation/_SUCCESS"):
+        spark.read.parquet(f"{inputs_dir}/normalisation").coalesce(1).write.mode("overwrite").parquet(f"{out}/normalisation")
+    inputs = spark.read.parquet(f"{inputs_dir}/rows").withColumn("label", labels_for(cfg.mode))
     history = network.fit(inputs.filter(F.col("split") == "train"), inputs.filter(F.col("split") == "val"), cfg, out)
     return history, inputs, out
 
@@ -112,22 +116,55 @@ def best_epoch(spark: SparkSession, data_dir: str, config: NetworkConfig | None
     return history.filter(F.col("epoch") == chosen["epoch"])
 
 
-def score_test_year(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    config: NetworkConfig | None = None) -> DataFrame:
-    """Scores the held-out year with the best epoch; stores predictions and test skill scores."""
-    cfg = config or NetworkConfig()
+def epoch_scores(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
+    """All validation scores of the network after every epoch, as stored when the epoch ended."""
+    _, _, out = train(spark, data_dir, None, config or NetworkConfig())
+    return network.epoch_scores(spark, out)
+
+
+REPORT_SCHEMA = (
+    "epoch int, used_threshold double, rows bigint, positives bigint, observed_rate double, predicted_rate double, "
+    "tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, false_alarm_rate double, true_negative_rate double, "
+    "true_positive_rate double, critical_success_index double, f1 double, mcc double, roc_auc double, prc_auc double"
+)
+
+
+def scored_test_year(spark: SparkSession, data_dir: str, out_dir: str | None, cfg: NetworkConfig) -> str:
+    """Folder of the run with ``predictions`` of the held-out year and their ``test_scores``.
+
+    The epoch with the highest validation MCC scores the year, at the threshold in its history row.
+    """
     history, inputs, out = train(spark, data_dir, out_dir, cfg)
     chosen = network.best_epoch(history, "mcc")
     vec = network.load_weights(spark, out, chosen["epoch"])
-    test = inputs.filter(F.col("split") == "test").withColumn("target", F.col("flash").cast("double"))
+    target = F.col("flash_windowed_max" if cfg.mode == 3 else "flash").cast("double")
+    test = inputs.filter(F.col("split") == "test").withColumn("target", target)
     preds = network.score(test, vec, cfg, keep=KEY + ["target"]).select(*KEY, "output", "logit", "target")
     preds.write.mode("overwrite").partitionBy("year").parquet(f"{out}/predictions")
-    stored = spark.read.parquet(f"{out}/predictions").select(*KEY, "output", "logit", "target")
-    threshold = chosen.get("used_threshold")
-    threshold = 0.5 if threshold is None else threshold
-    report = verification.skill_summary(spark, stored, threshold).withColumn("epoch", F.lit(chosen["epoch"]))
-    write_report(report.withColumnRenamed("threshold", "used_threshold"), f"{out}/test_scores")
-    return stored
+    report = verification.skill_report(spark.read.parquet(f"{out}/predictions"), chosen["used_threshold"])
+    write_report(report.withColumn("epoch", F.lit(chosen["epoch"])), f"{out}/test_scores")
+    return out
+
+
+def score_test_year(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    config: NetworkConfig | None = None) -> DataFrame:
+    """Scores the held-out year with the best epoch; stores predictions and test skill scores."""
+    out = scored_test_year(spark, data_dir, out_dir, config or NetworkConfig())
+    return spark.read.parquet(f"{out}/predictions").select(*KEY, "output", "logit", "target")
+
+
+def test_score_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      config: NetworkConfig | None = None) -> DataFrame:
+    """The stored skill report of the held-out year: rates, MCC, F1, areas, threshold and epoch."""
+    out = scored_test_year(spark, data_dir, out_dir, config or NetworkConfig())
+    return read_report(spark, f"{out}/test_scores", REPORT_SCHEMA)
+
+
+def score_windowed_maximum(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           config: NetworkConfig | None = None) -> DataFrame:
+    """Trains on lightning in the hour or its neighbouring hours and scores the held-out year with it."""
+    cfg = replace(config or NetworkConfig(), mode=3)
+    return score_test_year(spark, data_dir, out_dir, cfg).drop("logit")
 
 
 def hidden_activations(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
@@ -152,21 +189,53 @@ def explain_network(spark: SparkSession, data_dir: str, config: NetworkConfig |
     return explain(test, background, vec, cfg)
 
 
-def fit_additive_baseline(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def additive_baseline(spark: SparkSession, data_dir: str) -> str:
+    """Folder of the additive baseline: its ``model``, ``fitted_predictions`` of the years it was
+    fitted on and ``test_predictions`` of the held-out year."""
+    catalogue = Catalogue(spark)
+    snapshot = store_splits(spark, data_dir, catalogue=catalogue, reuse=True)
+
+    def write(path: str) -> None:
+        table = spark.read.parquet(catalogue.path(snapshot)).drop(*LEVEL_VARS, "geoh", "pres")
+        fit_rows, test_rows = table.filter(F.col("split") != "test"), table.filter(F.col("split") == "test")
+        model, params = additive.fit(fit_rows)
+        additive.save(model, params, path)
+        for rows, name in ((test_rows, "test_predictions"), (fit_rows, "fitted_predictions")):
+            preds = additive.predict(model, params, rows)
+            preds.select(*KEY, F.col("flash").cast("double").alias("flash"), "fit").write.parquet(f"{path}/{name}")
+
+    return catalogue.path(catalogue.find_or_store(write, "additive-baseline", snapshot))
+
+
+def fit_additive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits the additive baseline on all years but the test year and scores the test year."""
-    out = out_dir or scratch_path(spark, "baseline")
-    shared_dir(spark)
-    table = feature_ops.cell_hour_features(Tables(spark, data_dir)).drop(
-        "ciwc", "clwc", "crwc", "cswc", "q", "t", "u", "v", "w", "geoh", "pres"
+    stored = spark.read.parquet(f"{additive_baseline(spark, data_dir)}/test_predictions")
+    return stored.select(*BASELINE_KEY, "flash", "fit")
+
+
+def model_comparison(spark: SparkSession, data_dir: str, config: NetworkConfig | None = None) -> DataFrame:
+    """Skill of the network and the additive baseline on the held-out year, one row per model.
+
+    Each model's threshold makes it predict as many events as were observed: the network's on the
+    validation rows, the baseline's on the rows it was fitted on. Hours without an observation count nowhere.
+    """
+    run = scored_test_year(spark, data_dir, None, config or NetworkConfig())
+    report = read_report(spark, f"{run}/test_scores", REPORT_SCHEMA)
+    epoch = report.collect()[0]["epoch"]
+    network_threshold = network.epoch_scores(spark, run).filter(F.col("epoch") == epoch).collect()[0]["threshold_calibration"]
+    base = additive_baseline(spark, data_dir)
+    as_scores = [F.col("fit").alias("output"), F.col("flash").alias("target")]
+    fitted = spark.read.parquet(f"{base}/fitted_predictions").filter("flash IS NOT NULL").select(*as_scores)
+    models = {
+        "network": (spark.read.parquet(f"{run}/predictions"), network_threshold),
+        "baseline": (spark.read.parquet(f"{base}/test_predictions").select(*as_scores), verification.calibration_threshold(fitted)),
+    }
+    rows = [
+        verification.skill_report(scores, threshold).withColumn("model", F.lit(name))
+        for name, (scores, threshold) in models.items()
+    ]
+    both = rows[0].unionByName(rows[1]).withColumnRenamed("used_threshold", "threshold")
+    return both.select(
+        "model", "rows", "positives", "threshold", "tp", "fp", "fn", "tn", "accuracy", "false_alarm_rate",
+        "true_negative_rate", "true_positive_rate", "critical_success_index", "mcc", "roc_auc", "prc_auc",
     )
-    table = materialize(table, "baseline_rows")
-    test_year = table.agg(F.max("year")).collect()[0][0]
-    fit_rows = table.filter(F.col("year") != test_year)
-    model, params = additive.fit(fit_rows)
-    additive.save(model, params, out)
-    test = additive.predict(model, params, table.filter(F.col("year") == test_year))
-    preds = test.select(*BASELINE_KEY, F.col("flash").cast("double").alias("flash"), "fit")
-    preds.write.mode("overwrite").parquet(f"{out}/test_predictions")
-    fitted = additive.predict(model, params, fit_rows).select(*KEY, F.col("flash").cast("double").alias("flash"), "fit")
-    fitted.write.mode("overwrite").parquet(f"{out}/fitted_predictions")
-    return spark.read.parquet(f"{out}/test_predictions")

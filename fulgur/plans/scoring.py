@@ -113,6 +113,11 @@ def write_report(df: DataFrame, path: str) -> str:
     return path
 
 
+def read_report(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A report that ``write_report`` stored, with its columns typed and in order."""
+    return spark.read.schema(schema).json(path)
+
+
 def verify_network(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Skill scores of the test year at the calibration threshold fitted on validation scores.
 

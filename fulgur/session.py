@@ -7,13 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "fulgur") -> SparkSession:
+def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "fulgur",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for tests and command-line runs.
 
+    ``checkpoint_dir`` holds intermediate tables and stored results (default: the warehouse). A new
+    folder makes jobs compute everything anew.
+
     On a cluster, build the session with the cluster's settings instead; every job here only
     relies on a UTC session time zone.
     """
-    return (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
@@ -24,27 +28,43 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "ful
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+def _configured_dir(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``, or a folder in the warehouse for local sessions without it."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_fulgur_checkpoints"
 
-    It is the session's checkpoint folder (``spark.checkpoint.dir``). Where none is set, as in
-    a bare local session, the warehouse folder is used and registered as checkpoint folder.
-    """
+
+def shared_dir(spark: SparkSession) -> str:
+    """This session's shared folder for checkpoints and intermediate tables."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_fulgur_checkpoints"
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_configured_dir(spark))
     return sc.getCheckpointDir().rstrip("/")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """The shared folder for results that later sessions read again.
+
+    Spark gives each session a folder of its own below ``spark.checkpoint.dir``; this one lies beside them.
+    """
+    return f"{_configured_dir(spark)}/fulgur-store"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared folder, unique to this call."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -41,6 +41,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Iterable[
     return df
 
 
+def read_delimited(spark: SparkSession, path: str, columns: dict[str, str], separator: str = ",",
+                   missing: str = "-") -> DataFrame:
+    """Columns of a delimited text file with a header, found by name in any order and cast to their types.
+
+    ``columns`` maps names to types. ``missing`` and empty fields are null. A name that the header
+    lacks, or a value that doesn't fit its type, is an error.
+    """
+    text = spark.read.csv(path, header=True, sep=separator, nullValue=missing, ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
+    absent = sorted(set(columns) - set(text.columns))
+    if absent:
+        raise ValueError(f"{path} has no column {', '.join(absent)}")
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).cast(kind).alias(c) for c, kind in columns.items()])
+
+
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Replace NaN by null in floating columns, so comparisons follow SQL null logic."""
     kinds = (T.FloatType, T.DoubleType)

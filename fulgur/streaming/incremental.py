@@ -21,20 +21,15 @@ from pyspark.sql import types as T
 
 from fulgur.operators import features
 from fulgur.plans.ingest import write_months
+from fulgur.session import path_exists
 from fulgur.sources.tables import Tables
 
 STREAMED = ["model_levels", "surface_fields", "surface_pressure", "surface_geopotential", "flashes"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def landed(spark: SparkSession, state_dir: str, name: str, schema: T.StructType) -> DataFrame:
     path = f"{state_dir}/landing/{name}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.option("basePath", path).parquet(path).select(*schema.fieldNames())
 

@@ -15,8 +15,8 @@ def data_root() -> Path:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = local_session("*", 8, "fulgur-tests")
+def spark(tmp_path_factory):
+    s = local_session("*", 8, "fulgur-tests", str(tmp_path_factory.mktemp("shared")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
