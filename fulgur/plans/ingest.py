@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.operators import features, grids
-from fulgur.schema import POINT
+from fulgur.schema import KEY, POINT
 from fulgur.session import path_exists
 from fulgur.sources.catalogue import Catalogue, fingerprint
 from fulgur.sources.tables import Tables
@@ -134,14 +134,17 @@ def stored_cell_hours(spark: SparkSession, data_dir: str, catalogue: Catalogue |
 
 
 def incremental_cell_hours(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Streams every gridded source of ``data_dir`` to its end and returns the maintained table."""
-    from fulgur.schema import KEY
-    from fulgur.session import scratch_path
+    """Streams every gridded source of ``data_dir`` to its end and returns the maintained table.
+
+    A stopped run over the same files resumes. To follow tables that grow, give a ``state_dir``: then
+    only files that are new since the last run are read.
+    """
     from fulgur.streaming.incremental import IncrementalCellHours, source_schemas
 
     tables = Tables(spark, data_dir)
-    state = state_dir or scratch_path(spark, "incremental")
-    sources = {n: (data_dir, f"{n}.parquet") for n in source_schemas(tables)}
+    state = state_dir or Catalogue(spark).path(f"incremental-{fingerprint(spark, data_dir, FEATURE_SOURCES)}")
+    # A pattern, since the stream takes a plain path for a folder, and a table may be a single file.
+    sources = {n: (data_dir, f"{n}.parque[t]") for n in source_schemas(tables)}
     job = IncrementalCellHours(spark, sources, tables.hybrid_levels(), state, source_schemas(tables))
     job.run()
     out = job.result()

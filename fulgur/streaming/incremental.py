@@ -4,13 +4,16 @@ Each source is read with the streaming file source and handled in ``foreachBatch
 
 1. the micro-batch is landed as Parquet under ``landing/<source>/batch=<id>`` (overwritten on a
    replay, so a restarted batch never lands twice), partitioned by year and month;
-2. the months the batch touches are rebuilt from everything landed so far and written into the
-   feature table with dynamic partition overwrite: an idempotent upsert by cell-hour key at
-   month granularity. Windowed labels restart each month, so rebuilding whole months is exact,
-   and a late day updates its neighbours in the same month.
+2. the months the batch touches are noted beside it.
 
-Progress is checkpointed per source, so stopping and restarting at any point converges to the
-same table. The surface geopotential is invariant; a batch of it rebuilds every landed month.
+Once every source has been read to its end, the months of all new batches are rebuilt, each once,
+from everything landed so far and written into the feature table with dynamic partition overwrite:
+an idempotent upsert by cell-hour key at month granularity. Windowed labels restart each month, so
+rebuilding whole months is exact, and a late day updates its neighbours in the same month.
+
+Progress is checkpointed per source, and batches count as built only after their months were
+written, so stopping and restarting at any point converges to the same table. The surface
+geopotential is invariant; a batch of it rebuilds every landed month.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ class IncrementalCellHours:
     """Streams the gridded sources into a feature table under ``state_dir``.
 
     ``sources`` maps each streamed table name to ``(folder, glob)``: the folder the stream
-    watches and a file-name pattern selecting that table's files in it. ``hybrid_levels`` is the
+    watches and a pattern for that table's files, or folders of files, in it. ``hybrid_levels`` is the
     static level definition.
     """
 
@@ -71,28 +74,41 @@ class IncrementalCellHours:
         table = features.cell_hour_features(self.tables(), months)
         write_months(table, self.table_dir)
 
+    def rebuild_touched(self) -> None:
+        """Rebuilds the months of all batches that the feature table doesn't hold yet."""
+        touched, built = f"{self.state_dir}/touched", f"{self.state_dir}/built"
+        if not path_exists(self.spark, touched):
+            return
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        new = reader.schema("year int, month int, source string, batch long").parquet(touched)
+        if path_exists(self.spark, built):
+            new = new.join(self.spark.read.schema("source string, batch long").parquet(built), ["source", "batch"], "left_anti")
+        rows = new.collect()  # one row per new batch and month
+        if not rows:
+            return
+        everything = any(r["source"] == "surface_geopotential" for r in rows)
+        self.rebuild(self.months_landed() if everything else sorted({(r["year"], r["month"]) for r in rows}))
+        batches = sorted({(r["source"], r["batch"]) for r in rows})
+        self.spark.createDataFrame(batches, "source string, batch long").coalesce(1).write.mode("append").parquet(built)
+
     def _handler(self, name: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
             staged = batch.withColumns({"year": F.year("ts"), "month": F.month("ts")})
             path = f"{self.state_dir}/landing/{name}/batch={batch_id}"
             staged.write.mode("overwrite").partitionBy("year", "month").parquet(path)
-            if name == "surface_geopotential":
-                months = self.months_landed()
-            else:
-                rows = staged.select("year", "month").distinct().collect()
-                months = sorted((r["year"], r["month"]) for r in rows)
-            self.rebuild(months)
+            touched = staged.select("year", "month").distinct().withColumns({"source": F.lit(name), "batch": F.lit(batch_id).cast("long")})
+            touched.coalesce(1).write.mode("overwrite").parquet(f"{self.state_dir}/touched/{name}-{batch_id}")
 
         return handle
 
     def run(self) -> None:
-        """Processes everything available in every source, then stops (``availableNow``)."""
+        """Processes everything available in every source (``availableNow``), rebuilds its months and stops."""
         for name in STREAMED:
             folder, glob = self.sources[name]
-            reader = self.spark.readStream.schema(self.schemas[name]).option("pathGlobFilter", glob)
+            reader = self.spark.readStream.schema(self.schemas[name])
             if self.files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-            stream = reader.parquet(folder)
+            stream = reader.parquet(f"{folder}/{glob}")
             query = (
                 stream.writeStream.foreachBatch(self._handler(name))
                 .option("checkpointLocation", f"{self.state_dir}/checkpoints/{name}")
@@ -100,6 +116,7 @@ class IncrementalCellHours:
                 .start()
             )
             query.awaitTermination()
+        self.rebuild_touched()
 
     def result(self) -> DataFrame:
         return self.spark.read.parquet(self.table_dir)
