@@ -25,9 +25,6 @@ from fulgur.functions.calendar import day_of_year, sim_day
 from fulgur.functions.grid import with_cell_index
 from fulgur.functions.profiles import scale_profile
 from fulgur.operators.labels import windowed_labels
-
-# Partitioning of the assembly: integer cell indices and the month.
-CELL_MONTH_INDEX = ["gx", "gy", "year", "month"]
 from fulgur.operators.profiles import collect_levels, dense_levels
 from fulgur.operators.ranking import sized_broadcast
 from fulgur.operators.vertical import (
@@ -37,8 +34,11 @@ from fulgur.operators.vertical import (
     with_pressure_terms,
 )
 from fulgur.schema import CELL, KEY, LAST_LEVEL, FIRST_LEVEL, LEVEL_VARS, POINT, SETTING_VARS, SURFACE_VARS
-from fulgur.sources.tables import Tables
+from fulgur.session import materialize
+from fulgur.sources.tables import TABLE_KEYS, Tables
 
+# Partitioning of the assembly: integer cell indices and the month.
+CELL_MONTH_INDEX = ["gx", "gy", "year", "month"]
 SOURCES = ("ml", "sp", "sf", "fl")
 
 
@@ -174,20 +174,43 @@ def check_same_cells(tables: Tables) -> None:
 # statistics and model input
 
 
+def level_moments(levels: DataFrame, variables: Sequence[str] = LEVEL_VARS) -> DataFrame:
+    """``data_var, min, max, mean, std`` of level variables over the distinct rows of a level table.
+
+    Repeats of a row are few, so the values are aggregated where they are read, repeats included, and
+    the repeats' share is taken off again. Only the rows' keys are shuffled, to find the repeats.
+    Rows that are equal on their key are copies of one another.
+    """
+    key = TABLE_KEYS["model_levels"]
+    repeated = materialize(levels.groupBy(*key).agg((F.count("*") - 1).alias("copies")).filter("copies > 0"), "repeated_levels")
+    same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in key]
+    surplus = levels.alias("l").join(sized_broadcast(repeated).alias("r"), same).select("l.*", "copies").dropDuplicates(key)
+
+    everything, extra = [], []
+    for v in variables:
+        x = F.col(v).cast("double")
+        weight = F.when(x.isNotNull(), F.col("copies"))
+        everything.append(F.struct(F.lit(v).alias("data_var"), F.min(x).alias("min"), F.max(x).alias("max"), F.count(x).alias("n"),
+                                   F.avg(x).alias("mean"), F.var_pop(x).alias("variance")))
+        extra.append(F.struct(F.lit(v).alias("data_var"), F.coalesce(F.sum(weight), F.lit(0)).alias("n_extra"),
+                              F.coalesce(F.sum(weight * x) / F.sum(weight), F.lit(0.0)).alias("mean_extra"),
+                              F.coalesce(F.sum(weight * x * x) / F.sum(weight), F.lit(0.0)).alias("square_extra")))
+    both = levels.agg(F.array(*everything).alias("a")).select(F.inline("a")).join(
+        F.broadcast(surplus.agg(F.array(*extra).alias("a")).select(F.inline("a"))), "data_var"  # one row per variable
+    )
+    n, extra_n = F.col("n"), F.col("n_extra")
+    kept = n - extra_n
+    mean = F.try_divide(n * F.col("mean") - extra_n * F.col("mean_extra"), kept)
+    extra_variance = F.greatest(F.col("square_extra") - F.col("mean_extra") * F.col("mean_extra"), F.lit(0.0))
+    # Squared deviations of two parts add up to the whole's but for the distance of their means.
+    between = F.pow(mean - F.col("mean_extra"), 2) * kept * extra_n / n
+    variance = F.try_divide(n * F.col("variance") - extra_n * extra_variance - between, kept)
+    return both.select("data_var", "min", "max", mean.alias("mean"), F.sqrt(F.greatest(variance, F.lit(0.0) * variance)).alias("std"))
+
+
 def variable_statistics(tables: Tables) -> DataFrame:
     """Min, max, mean and population std per level variable (pooled over levels) and setting axis."""
-    ml = tables.model_levels()
-    stats = []
-    aggs = []
-    for v in LEVEL_VARS:
-        x = F.col(v).cast("double")
-        aggs += [F.min(x).alias(f"{v}__min"), F.max(x).alias(f"{v}__max"), F.avg(x).alias(f"{v}__mean"),
-                 F.stddev_pop(x).alias(f"{v}__std")]
-    wide = ml.agg(*aggs)
-    stats.append(wide.select(F.inline(F.array(*[
-        F.struct(F.lit(v).alias("data_var"), *[F.col(f"{v}__{s}").alias(s) for s in ("min", "max", "mean", "std")])
-        for v in LEVEL_VARS
-    ]))))
+    stats = [level_moments(tables.model_levels(dedupe=False))]
 
     def describe(df: DataFrame, named: dict[str, Column]) -> DataFrame:
         """One aggregation over ``df`` for several axes, one output row per axis."""
