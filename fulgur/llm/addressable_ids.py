@@ -14,9 +14,11 @@ A file holds whole documents::
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,11 +36,12 @@ MAGIC = b"IDLEVELS"
 BLOCK = 64
 #: A file ends with the document that brings it to this many tokens.
 FILE_TOKENS = 4 << 20
-#: Characters that are tokenised at once.
-CHARS_AT_ONCE = 1 << 18
+#: Characters of distinct words that a task keeps with their tokens.
+KEPT_CHARS = 1 << 22
 
 _MARKS = np.array([bin(b).count("1") for b in range(256)], dtype=np.uint8)
-_SAFE_CUT = re.compile(r"[A-Za-z](?= [A-Za-z])")
+#: Byte-level tokenizers always part a text before one space between a word or mark and a word.
+_WORD_START = re.compile(r"(?<=[\w.,;:!?])(?= \w)")
 
 
 def pack_levels(ids: np.ndarray) -> list[tuple[int, bytes]]:
@@ -112,24 +115,26 @@ class IdFile:
         return ids
 
 
-def _parts(text: str) -> Iterator[str]:
-    """Cuts a very long text where a word follows a word and one space, which always parts tokens."""
-    start = 0
-    while len(text) - start > CHARS_AT_ONCE:
-        cut = _SAFE_CUT.search(text, start + CHARS_AT_ONCE)
-        if not cut:
-            break
-        yield text[start : cut.end()]
-        start = cut.end()
-    yield text[start:]
-
-
 def text_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
-    """Encodes one text by a byte-level tokenizer file, without special tokens of its own."""
+    """Encodes one text by a byte-level tokenizer file, without special tokens of its own.
+
+    Texts are cut where tokens always part, and each distinct word is tokenised once for many texts.
+    """
     tokenizer = Tokenizer.from_file(tokenizer_file)
+    known: dict[str, bytes] = {}
+    kept = 0
 
     def encode(text: str) -> np.ndarray:
-        return np.concatenate([np.array(tokenizer.encode(p, add_special_tokens=False).ids, dtype=np.uint32) for p in _parts(text)])
+        nonlocal kept
+        words = _WORD_START.split(text)
+        new = list(set(words).difference(known))
+        if kept > KEPT_CHARS:
+            known.clear()
+            new, kept = list(set(words)), 0
+        kept += sum(map(len, new))
+        found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update(zip(new, [array("I", e.ids).tobytes() for e in found], strict=True))
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
 
     return encode
 
@@ -148,6 +153,7 @@ def write_id_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: st
     encode = text_encoder(tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core.
         part, number = TaskContext.get().partitionId(), 0
         tokens, ids, ends, n = [], [], [], 0
 

@@ -119,6 +119,19 @@ def test_long_texts_are_encoded_whole(tokenizer_file):
     assert text_encoder(tokenizer_file)(text).tolist() == Tokenizer.from_file(tokenizer_file).encode(text).ids
 
 
+def test_words_encoded_apart_equal_texts_encoded_whole(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr("fulgur.llm.addressable_ids.KEPT_CHARS", 50)
+    whole, encode = Tokenizer.from_file(tokenizer_file), text_encoder(tokenizer_file)
+    texts = [
+        "", " ", "  two  blanks here ", "it's don't 'tis 's", "a\u00a0b \u3000c\x1c d\x85 e", "end<|endoftext|> of <|endoftext|>text", "१२ हिन्दी में पाठ, 中文 字 x_1 _y",
+        "tabs\tand\r\n lines \n next", "a,b; c: d! e? f. g", "e\u0301 e\u0301 x \u0301 y", "🙂 🙂a b🙂 c", "1 2 34 5a a5 \u00b2 x",
+    ]
+    for text in texts * 2:
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def brute_force_phrases(rows, least, top):
     counts, totals = defaultdict(Counter), Counter()
     for lang, text in rows:
