@@ -140,6 +140,24 @@ def test_banded_distance_matches_the_full_table():
             assert line_dedup.within(a, b, distance) == (edits(a, b) <= distance), (a, b, distance)
 
 
+def test_lines_are_told_apart_by_their_pieces_only_beyond_the_distance():
+    rng = random.Random(2)
+    told = 0
+    for _ in range(300):
+        a = "".join(rng.choices("abcdef ", k=rng.choice((40, 90, 160))))
+        line = list(a)
+        for _ in range(rng.randrange(len(a) // 6)):
+            at = rng.randrange(len(line))
+            line[at : at + 1] = rng.choice(["", "x", "xy"])
+        b, distance = "".join(line), len(a) // 20
+        actual = edits(a, b)
+        assert line_dedup.within(a, b, distance) == (actual <= distance)
+        if line_dedup.too_far(a, b, distance):
+            told += 1
+            assert actual > distance
+    assert told > 30
+
+
 @pytest.mark.parametrize("distance", [1, 2])
 def test_repeated_lines_match_all_pairs(spark, distance):
     rng = random.Random(5)
