@@ -10,12 +10,14 @@ tagged with their source, unioned and partitioned once by cell and month. Within
 4. an aggregation collapses levels into arrays, and
 5. a window over hours gives the windowed flash labels.
 
-Each partition holds at most one cell-month (about 744 hours x 77 rows), a bound set by the
-calendar, not by the number of cells or years.
+A cell-month is never cut and has at most 744 hours x 77 rows, a bound set by the calendar. The number
+of partitions follows the number of level rows, so a task's share stays the same however many cells and
+years there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +42,8 @@ from fulgur.sources.tables import TABLE_KEYS, Tables
 # Partitioning of the assembly: integer cell indices and the month.
 CELL_MONTH_INDEX = ["gx", "gy", "year", "month"]
 SOURCES = ("ml", "sp", "sf", "fl")
+# Level rows per partition, on average. Every window of the assembly sorts a partition's rows in memory.
+ROWS_PER_PARTITION = 100_000
 
 
 def month_filter(months: Sequence[tuple[int, int]] | None) -> Column | None:
@@ -83,10 +87,11 @@ def tagged_sources(
     for p in parts[1:]:
         rows = rows.unionByName(p, allowMissingColumns=True)
     pred = month_filter(months)
+    levels = tables.raw("model_levels", ["ts"])
     if pred is not None:
-        rows = rows.filter(pred)
+        rows, levels = rows.filter(pred), levels.filter(pred)
     rows = with_cell_index(rows.withColumns({"year": F.year("ts"), "month": F.month("ts")}))
-    clustered = rows.repartition(*CELL_MONTH_INDEX)
+    clustered = rows.repartition(max(1, math.ceil(levels.count() / ROWS_PER_PARTITION)), *CELL_MONTH_INDEX)
     return clustered.dropDuplicates(["src", *CELL_MONTH_INDEX, "ts", "level"])
 
 
