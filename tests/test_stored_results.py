@@ -21,7 +21,7 @@ def test_changed_tables_get_a_new_snapshot_and_old_ones_stay_readable(spark, tin
     data = tmp_path / "tables"
     data.mkdir()
     for name in ingest.FEATURE_SOURCES:
-        shutil.copy(f"{tiny}/{name}.parquet", data / f"{name}.parquet")
+        shutil.copyfile(f"{tiny}/{name}.parquet", data / f"{name}.parquet")
     catalogue = Catalogue(spark, str(tmp_path / "store"))
     rows = gridded.newest_stored_split(spark, str(data), catalogue=catalogue)
     table = ingest.stored_cell_hours(spark, str(data), catalogue)
@@ -34,7 +34,7 @@ def test_changed_tables_get_a_new_snapshot_and_old_ones_stay_readable(spark, tin
     flashes = spark.read.parquet(f"{tiny}/flashes.parquet").filter(F.year("ts") < last)
     changed = tmp_path / "changed"
     flashes.coalesce(1).write.parquet(str(changed))
-    shutil.copy(next(changed.glob("part-*.parquet")), data / "flashes.parquet")
+    shutil.copyfile(next(changed.glob("part-*.parquet")), data / "flashes.parquet")
     now = gridded.newest_stored_split(spark, str(data), catalogue=catalogue)
     assert {r["year"] for r in now.select("year").distinct().collect()} == {flashes.agg(F.max(F.year("ts"))).first()[0]}
     old = gridded.newest_stored_split(spark, str(data), snapshot=first, catalogue=catalogue)
