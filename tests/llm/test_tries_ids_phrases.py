@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from fulgur.llm import prefix_trie as trie_module
-from fulgur.llm.addressable_ids import IdFile, pack_file, read_id_files, text_encoder, write_id_files
+from fulgur.llm.addressable_ids import PARTING, IdFile, column_encoder, pack_file, read_id_files, text_encoder, write_id_files
 from fulgur.llm.collocations import collocations
 from fulgur.llm.prefix_trie import prefix_trie
 
@@ -132,6 +132,17 @@ def test_words_encoded_apart_equal_texts_encoded_whole(tokenizer_file, monkeypat
         assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_column_is_encoded_like_its_texts(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    whole, encode = Tokenizer.from_file(tokenizer_file), column_encoder(tokenizer_file)
+    texts = [None, "", "the a the a", f"a {PARTING} b{PARTING}", "zero\0 byte", "two\n\n lines\n\n\nthe\n a", " \n", "the"] * 3
+    for kept in (1, 30, 1 << 20):
+        monkeypatch.setattr("fulgur.llm.addressable_ids.KEPT_CHARS", kept)
+        found = [ids.tolist() for ids in encode(pa.array(texts).slice(1))]
+        assert found == [whole.encode(t or "", add_special_tokens=False).ids for t in texts[1:]]
+
+
 def brute_force_phrases(rows, least, top):
     counts, totals = defaultdict(Counter), Counter()
     for lang, text in rows:
