@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +216,16 @@ def test_short_lines_repeat_equal_ones_and_stay(spark):
     assert sorted(r["text"] for r in line_dedup.drop_repeated_lines(docs).collect()) == ["Contents\n\n \nTwo", "Contents\n\nOne", "Contentz"]
 
 
+def test_runs_of_lines_are_dealt_in_few_bytes():
+    rng = np.random.default_rng(3)
+    lines = ["".join(rng.choice(list("abcdefgh "), 200)) for _ in range(2_000)]
+    batch = pa.record_batch([pa.array(rng.integers(-(1 << 63), (1 << 63) - 1, len(lines))), pa.array(lines)], ["line", "line_text"])
+    none = np.packbits(np.zeros(1 << 22, dtype=bool))
+    packed = [k for part in line_dedup._keys(iter([batch]), 1, 5, 12, none, 2) for k in part.column(1).to_pylist()]
+    assert len(packed) == 4
+    assert sum(len(pa.compress(k, "lz4", asbytes=True)) for k in packed) < 13 * sum(map(len, packed)) / 16
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rng = random.Random(2)
     lengths = [0, 5, 0, 70_000, 1, *[rng.randrange(400) for _ in range(300)]]
