@@ -14,4 +14,4 @@ Layout:
 * ``fulgur.streaming`` incremental ingest with Structured Streaming
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

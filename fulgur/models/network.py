@@ -2,7 +2,7 @@
 
 Training is data-parallel with weight averaging (federated averaging): every epoch the current
 weights are broadcast, each partition runs one pass of mini-batch Adam over its rows inside a
-``mapInPandas`` task (streaming its Arrow batches, never holding the partition), and the new
+``mapInArrow`` task (streaming its Arrow batches, never holding the partition), and the new
 weights are averaged, weighted by row count, with a Spark aggregation. Only the weight vector
 reaches the driver. Validation scores are computed on the cluster and verified with the
 distributed operators of :mod:`fulgur.operators.verification`.
@@ -19,11 +19,12 @@ from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulgur.functions.profiles import ordinal_decode
-from fulgur.functions.scores import softplus
 from fulgur.models import mlp
 from fulgur.operators import verification
 from fulgur.schema import KEY, N_FEATURES
@@ -62,30 +63,53 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.nan_to_num(x, nan=0.0)
 
 
-def _train_partitions(rows: DataFrame, vec: np.ndarray, cfg: NetworkConfig, epoch: int) -> DataFrame:
+def _packed(rows: DataFrame) -> DataFrame:
+    """``row``: each row's features and labels as the bytes of one vector of floats, nulls and NaN as 0.
+
+    Every epoch reads all rows again. As bytes they reach the tasks in one piece, not value by value.
+    """
     ensure_importable(rows.sparkSession)
-    sc = rows.sparkSession.sparkContext
-    bc = sc.broadcast(vec)
-    shapes = cfg.shapes()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            if n:
+                parts = [pc.fill_null(c.flatten(), 0.0).to_numpy(zero_copy_only=False).reshape(n, -1) for c in batch.columns]
+                data = np.nan_to_num(np.hstack(parts), nan=0.0).astype("<f4")
+                ends = np.arange(n + 1, dtype=np.int32) * data[0].nbytes
+                yield pa.record_batch([pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(data)])], ["row"])
+
+    floats = [F.col(c).cast("array<float>").alias(c) for c in ("features", "label")]
+    return rows.select(*floats).mapInArrow(pack, "row binary")
+
+
+def _unpacked(batch: pa.RecordBatch, n_out: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of packed rows."""
+    data = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<f4").reshape(batch.num_rows, -1).astype(np.float64)
+    return data[:, :-n_out], data[:, -n_out:]
+
+
+def _train_partitions(rows: DataFrame, vec: np.ndarray, cfg: NetworkConfig, epoch: int) -> DataFrame:
+    bc = rows.sparkSession.sparkContext.broadcast(vec)
+    shapes, n_out = cfg.shapes(), cfg.n_out
     pw = np.asarray(cfg.pos_weight, dtype=np.float64)
-    settings = (cfg.batch, cfg.lr, cfg.dropout, cfg.seed)
+    batch_rows, lr, dropout, seed = cfg.batch, cfg.lr, cfg.dropout, cfg.seed
 
-    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        batch, lr, dropout, seed = settings
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = bc.value.copy()
         n, loss = 0, 0.0
         optimizer = mlp.Adam(len(v), lr)
-        for i, pdf in enumerate(batches):
-            if len(pdf) == 0:
+        for i, batch in enumerate(batches):
+            if batch.num_rows == 0:
                 continue
-            x, y = _matrix(pdf["features"]), _matrix(pdf["label"])
-            v, part_loss = mlp.train_local(x, y, v, shapes, pw, batch, lr, dropout, seed * 1000003 + epoch * 7919 + i, optimizer)
-            n += len(pdf)
+            x, y = _unpacked(batch, n_out)
+            v, part_loss = mlp.train_local(x, y, v, shapes, pw, batch_rows, lr, dropout, seed * 1000003 + epoch * 7919 + i, optimizer)
+            n += len(x)
             loss += part_loss
         if n:
-            yield pd.DataFrame({"n": [n], "loss": [loss], "w": [v.tolist()]})
+            yield pa.record_batch([pa.array([n]), pa.array([loss]), pa.array([v])], ["n", "loss", "w"])
 
-    return rows.mapInPandas(train, "n long, loss double, w array<double>")
+    return rows.mapInArrow(train, "n long, loss double, w array<double>")
 
 
 def _average(parts: DataFrame) -> tuple[np.ndarray, float]:
@@ -101,10 +125,9 @@ def _average(parts: DataFrame) -> tuple[np.ndarray, float]:
         F.sum(F.when(first, F.col("loss"))).alias("loss"),
         F.sum(F.when(first, F.col("n"))).alias("n"),
     )
-    rows = sorted(avg.collect(), key=lambda r: r["i"])
-    vec = np.asarray([r["w"] for r in rows], dtype=np.float64)
-    total_loss, total_n = (rows[0]["loss"], rows[0]["n"]) if rows else (None, 0)
-    return vec, (total_loss / total_n) if total_n else float("nan")
+    table = avg.toArrow().sort_by("i")
+    total_loss, total_n = (table[c][0].as_py() if len(table) else 0 for c in ("loss", "n"))
+    return table["w"].to_numpy(), (total_loss / total_n) if total_n else float("nan")
 
 
 def score(df: DataFrame, vec: np.ndarray, cfg: NetworkConfig, keep: list[str] = KEY, activations: bool = False) -> DataFrame:
@@ -143,33 +166,28 @@ def score(df: DataFrame, vec: np.ndarray, cfg: NetworkConfig, keep: list[str] =
 
 
 def _val_metrics(val: DataFrame, vec: np.ndarray, cfg: NetworkConfig) -> dict:
-    scored = score(val.withColumn("_label", F.col("label")), vec, cfg, keep=["_label"])
-    pw = cfg.pos_weight
-    if cfg.n_out == 1:
-        rows = scored.select(F.col("_label")[0].alias("target"), "output", "logit").persist()
-        y, z = F.col("target").cast("double"), F.col("logit")
-        loss = rows.agg(F.avg(F.lit(pw[0]) * y * softplus(-z) + (1 - y) * softplus(z))).collect()[0][0]
-        best = verification.f1_threshold(rows.withColumn("_all", F.lit(0)), ["_all"]).collect()
-        t = best[0]["threshold"] if best else 0.5
-        report = verification.skill_report(rows, t).collect()[0].asDict()
-        calibration = verification.calibration_threshold(rows)
-        rows.unpersist()
-        return {"val_loss": float(loss), "used_threshold": float(t), "threshold_f1": float(t),
-                "threshold_calibration": calibration, **report}
-    terms = []
-    lab = scored.select(
-        "_label",
-        F.col("logits").alias("z"),
-    )
-    for k in range(cfg.n_out):
-        y, z = F.col("_label")[k].cast("double"), F.col("z")[k]
-        terms.append(F.lit(pw[k]) * y * softplus(-z) + (1 - y) * softplus(z))
-    loss = lab.agg(F.avg(sum(terms) / cfg.n_out)).collect()[0][0]
-    return {"val_loss": float(loss), "mcc": None, "used_threshold": None}
-
+    """Loss of the packed validation rows and, with one output, their skill scores."""
+    bc = val.sparkSession.sparkContext.broadcast(vec)
+    shapes, n_out = cfg.shapes(), cfg.n_out
+    pw = np.asarray(cfg.pos_weight, dtype=np.float64)
 
-def _write_row(spark: SparkSession, path: str, row: dict, schema: str) -> None:
-    spark.createDataFrame([row], schema).coalesce(1).write.mode("overwrite").parquet(path)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        params = mlp.unpack(bc.value, shapes)
+        for batch in batches:
+            if batch.num_rows:
+                x, y = _unpacked(batch, n_out)
+                z = mlp.logits(x, params)
+                columns = [y[:, 0], z[:, 0], mlp.weighted_bce(z, y, pw).mean(axis=1)]
+                yield pa.record_batch([pa.array(c) for c in columns], ["target", "logit", "loss"])
+
+    scored = val.mapInArrow(run, "target double, logit double, loss double")
+    if n_out > 1:
+        return {"val_loss": float(scored.agg(F.avg("loss")).first()[0]), "mcc": None, "used_threshold": None}
+    rows = scored.select("target", (1.0 / (1.0 + F.exp(-F.col("logit")))).alias("output"), "loss").persist()
+    loss = rows.agg(F.avg("loss")).first()[0]
+    report = verification.fitted_skill(rows).first().asDict()
+    rows.unpersist()
+    return {"val_loss": float(loss), "used_threshold": report["threshold_f1"], **report}
 
 
 HISTORY_SCHEMA = "epoch int, train_loss double, val_loss double, mcc double, used_threshold double"
@@ -186,9 +204,17 @@ def _ddl(fields: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in fields.items())
 
 
+EPOCH_SCHEMA = f"train_loss double, {_ddl(SCORE_FIELDS)}, w array<double>"
+
+
+def _epochs(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per finished epoch: losses, validation scores and the weights ``w``."""
+    return spark.read.schema(f"{EPOCH_SCHEMA}, epoch int").parquet(f"{out_dir}/epochs")
+
+
 def epoch_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     """The validation scores that a training run in ``out_dir`` stored at the end of each epoch."""
-    return spark.read.schema(f"{_ddl(SCORE_FIELDS)}, epoch int").parquet(f"{out_dir}/scores").select("epoch", *SCORE_FIELDS)
+    return _epochs(spark, out_dir).select("epoch", *SCORE_FIELDS)
 
 
 def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> DataFrame:
@@ -201,24 +227,21 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
     # Weights are averaged once per epoch, so each partition needs enough local steps to make
     # progress: at least LOCAL_BATCHES batches. The cluster's size has no part in the result.
     parts = max(1, math.ceil(n / (LOCAL_BATCHES * cfg.batch)))
-    rows = rows.select("features", "label").repartition(parts).persist()
-    vrows = vrows.select("features", "label").persist()
-
+    rows = rows.select("features", "label").repartition(parts)
     if not cfg.pos_weight:
         counts = rows.agg(*[
             F.struct(F.count_if(F.col("label")[k] < 0.5).alias("neg"), F.count_if(F.col("label")[k] >= 0.5).alias("pos"))
             for k in range(cfg.n_out)
         ]).collect()[0]
         cfg = replace(cfg, pos_weight=[float(c["neg"]) / c["pos"] if c["pos"] else 1.0 for c in counts])
+    rows, vrows = _packed(rows).persist(), _packed(vrows).persist()
 
     history: list[dict] = []
     vec = mlp.init(cfg.shapes(), cfg.seed)
-    if path_exists(spark, f"{out_dir}/history"):
-        history = [r.asDict() for r in spark.read.schema(HISTORY_SCHEMA).parquet(f"{out_dir}/history").orderBy("epoch").collect()]
+    if path_exists(spark, f"{out_dir}/epochs"):
+        history = [r.asDict() for r in _epochs(spark, out_dir).drop("w").orderBy("epoch").collect()]
         if history:
-            last = history[-1]["epoch"]
-            w = spark.read.parquet(f"{out_dir}/weights").filter(F.col("epoch") == last).collect()
-            vec = np.asarray(w[0]["w"], dtype=np.float64)
+            vec = load_weights(spark, out_dir, history[-1]["epoch"])
     best = min((h["val_loss"] for h in history), default=float("inf"))
     stale = 0
     if history:
@@ -230,11 +253,9 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
         vec, train_loss = _average(_train_partitions(rows, vec, cfg, epoch))
         metrics = _val_metrics(vrows, vec, cfg)
         row = {"epoch": epoch, "train_loss": float(train_loss), **metrics}
-        if cfg.n_out == 1:
-            _write_row(spark, f"{out_dir}/scores/epoch={epoch}", {k: row[k] for k in SCORE_FIELDS}, _ddl(SCORE_FIELDS))
-        _write_row(spark, f"{out_dir}/weights/epoch={epoch}", {"w": vec.tolist()}, "w array<double>")
-        _write_row(spark, f"{out_dir}/history/epoch={epoch}", {k: row[k] for k in ("train_loss", "val_loss", "mcc", "used_threshold")},
-                   "train_loss double, val_loss double, mcc double, used_threshold double")
+        # Written at once, so that a stopped run finds an epoch's weights and scores together or not at all.
+        stored = {**dict.fromkeys(SCORE_FIELDS), **row, "w": vec.tolist()}
+        spark.createDataFrame([stored], EPOCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/epochs/epoch={epoch}")
         history.append(row)
         if row["val_loss"] < best:
             best, stale = row["val_loss"], 0
@@ -258,7 +279,7 @@ def best_epoch(history: DataFrame, by: str = "mcc") -> dict:
 
 
 def load_weights(spark: SparkSession, out_dir: str, epoch: int) -> np.ndarray:
-    w = spark.read.parquet(f"{out_dir}/weights").filter(F.col("epoch") == epoch).collect()
+    w = _epochs(spark, out_dir).select("epoch", "w").filter(F.col("epoch") == epoch).collect()
     return np.asarray(w[0]["w"], dtype=np.float64)
 
 
