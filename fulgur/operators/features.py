@@ -60,6 +60,11 @@ def month_filter(months: Sequence[tuple[int, int]] | None) -> Column | None:
     return pred
 
 
+def level_partitions(levels: DataFrame) -> int:
+    """Number of partitions for work on these level rows."""
+    return max(1, math.ceil(levels.count() / ROWS_PER_PARTITION))
+
+
 def tagged_sources(
     tables: Tables,
     include: Sequence[str] = SOURCES,
@@ -91,7 +96,7 @@ def tagged_sources(
     if pred is not None:
         rows, levels = rows.filter(pred), levels.filter(pred)
     rows = with_cell_index(rows.withColumns({"year": F.year("ts"), "month": F.month("ts")}))
-    clustered = rows.repartition(max(1, math.ceil(levels.count() / ROWS_PER_PARTITION)), *CELL_MONTH_INDEX)
+    clustered = rows.repartition(level_partitions(levels), *CELL_MONTH_INDEX)
     return clustered.dropDuplicates(["src", *CELL_MONTH_INDEX, "ts", "level"])
 
 
@@ -102,9 +107,9 @@ def with_heights(rows: DataFrame, require: Sequence[str]) -> DataFrame:
         Window.unboundedPreceding, Window.unboundedFollowing
     )
     src = F.col("src")
-    staged = rows.withColumn("sp", F.max(F.when(src == "sp", F.col("sp"))).over(column))
-    for s in require:
-        staged = staged.withColumn(f"has_{s}", F.max(F.when(src == s, 1).otherwise(0)).over(column))
+    # Added together, so that one window computes them all and each row is buffered once.
+    present = {f"has_{s}": F.max(F.when(src == s, 1).otherwise(0)).over(column) for s in require}
+    staged = rows.withColumns({"sp": F.max(F.when(src == "sp", F.col("sp"))).over(column), **present})
     staged = with_pressure_terms(staged)
     return integrate_heights(staged, part, is_level_row=src == "ml")
 
