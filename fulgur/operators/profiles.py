@@ -40,12 +40,14 @@ def dense_levels(entries: Column, fields: Sequence[str], types: dict[str, str])
 
 
 def to_profiles(
-    long: DataFrame, keys: Sequence[str], variables: Sequence[str] = LEVEL_VARS, dedupe: bool = True
+    long: DataFrame, keys: Sequence[str], variables: Sequence[str] = LEVEL_VARS, dedupe: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per ``keys`` with one array per variable and ``n_levels``, the distinct levels present.
 
     The input is partitioned once by ``keys``; repeats of a level are dropped and the levels
-    collected within that partitioning, so the table is shuffled a single time.
+    collected within that partitioning, so the table is shuffled a single time. A task holds its rows in
+    memory, so give large tables a number of ``partitions`` that follows their rows.
     """
     keys = list(keys)
     # Float keys are normalised inside later requirements; integer cell indices let the one
@@ -54,7 +56,7 @@ def to_profiles(
     if "longitude" in keys and "latitude" in keys:
         long = with_cell_index(long)
         index = ["gx", "gy", *index]
-    clustered = long.repartition(*index)
+    clustered = long.repartition(*([partitions] if partitions else []), *index)
     if dedupe:
         clustered = clustered.dropDuplicates(index + keys + ["level"])
     types = {v: long.schema[v].dataType.simpleString() for v in variables}

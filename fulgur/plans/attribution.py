@@ -15,6 +15,7 @@ from fulgur.functions.profiles import case_id, profile_sum
 from fulgur.operators import attribution as attr_ops
 from fulgur.operators.attribution import SCHEMES, hit, long_entries, shap
 from fulgur.operators.grids import crop_to
+from fulgur.operators.features import level_partitions
 from fulgur.operators.profiles import from_wide, to_profiles, to_wide
 from fulgur.operators.sampling import sample_keys
 from fulgur.operators.summaries import welch_columns
@@ -255,7 +256,8 @@ def _case_profiles(tables: Tables, cases: DataFrame) -> DataFrame:
     """Raw level profiles of the given cases (cell-hours), repeats collapsed."""
     keys = cases.select(timestamp_from_parts().alias("ts"), "longitude", "latitude").distinct()
     levels = _in_case_hours(tables, tables.model_levels(dedupe=False)).join(keys, POINT, "left_semi")
-    return to_profiles(levels, POINT, LEVEL_VARS)
+    in_hours = _in_case_hours(tables, tables.raw("model_levels", ["ts"]))
+    return to_profiles(levels, POINT, LEVEL_VARS, partitions=level_partitions(in_hours))
 
 
 def attribution_long_table(tables: Tables, threshold: float | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from fulgur.sources.tables import Tables, read_delimited
 def level_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell-hour with each level variable as an array over levels 64..137."""
     long = Tables(spark, data_dir).model_levels(dedupe=False)
-    return profiles.to_profiles(long, POINT, LEVEL_VARS)
+    return profiles.to_profiles(long, POINT, LEVEL_VARS, partitions=features.level_partitions(long))
 
 
 def calendar_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,8 @@ def cloud_relative_height(spark: SparkSession, data_dir: str) -> DataFrame:
     """Position of each level within the cloud layer (0 at base, 1 at top)."""
     tables = Tables(spark, data_dir)
     heights = features.vertical_coordinates(tables).select(*POINT, "level", "geoh")
-    prof = profiles.to_profiles(heights, POINT, ["geoh"], dedupe=False)
+    parts = features.level_partitions(tables.raw("model_levels", ["ts"]))
+    prof = profiles.to_profiles(heights, POINT, ["geoh"], dedupe=False, partitions=parts)
     surface = tables.surface_fields(["cbh", "cth"])
     joined = prof.join(surface, POINT, "inner")
     return joined.select(*POINT, relative_height("geoh", "cbh", "cth").alias("rel"))

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from fulgur.operators import features
+from fulgur.plans import gridded
+from fulgur.schema import LEVEL_VARS
 from fulgur.sources.tables import Tables
 
 
@@ -32,6 +34,15 @@ def test_more_rows_give_more_partitions_not_larger_ones(spark, monkeypatch):
     assert {tuple(r) for r in heights.collect()} == whole and len(whole) == 400
 
 
+def test_level_profiles_follow_the_number_of_rows(spark, monkeypatch, tmp_path):
+    levels = level_tables(spark).raw("model_levels").withColumns({v: F.lit(0.5).cast("float") for v in LEVEL_VARS})
+    levels.write.parquet(str(tmp_path / "model_levels.parquet"))
+    monkeypatch.setattr(features, "ROWS_PER_PARTITION", 20)
+    profiles = gridded.level_profiles(spark, str(tmp_path))
+    sizes = [r["count"] for r in profiles.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 and len(sizes) > 9
+
+
 def test_pressure_and_presence_share_one_window(spark):
     rows = features.with_heights(features.tagged_sources(level_tables(spark), ("ml", "sp"), ["t", "q"]), ("ml", "sp"))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
