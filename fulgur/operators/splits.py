@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulgur.operators.ranking import seeded_hash, seeded_uniform
+from fulgur.session import PROFILE_FILES
+
+# Rows per task, on average, when splits are written. A task sorts its rows, of some 4 kB each, in memory.
+ROWS_PER_PARTITION = 10_000
 
 
 def split_rows(df: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0.8, 0.15, 0.05),
@@ -68,8 +72,9 @@ def write_splits(df: DataFrame, out_dir: str) -> None:
     # every folder receives few, large files instead of one file from every task. The day and
     # cell after them let one folder's rows span several tasks: there are only a few hundred
     # folders, far fewer than the tasks a large table needs.
-    ordered = df.repartitionByRange("split", "year", "hour", "daysim", "longitude", "latitude")
-    ordered.write.mode("overwrite").partitionBy("split", "year", "hour").parquet(out_dir)
+    parts = max(1, math.ceil(df.count() / ROWS_PER_PARTITION))
+    ordered = df.repartitionByRange(parts, "split", "year", "hour", "daysim", "longitude", "latitude")
+    ordered.write.mode("overwrite").options(**PROFILE_FILES).partitionBy("split", "year", "hour").parquet(out_dir)
 
 
 def trim_to_multiple(df: DataFrame, keys: Sequence[str], m: int = 1024, seed: int = 1337) -> DataFrame:

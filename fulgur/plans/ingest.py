@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fulgur.operators import features, grids
 from fulgur.schema import KEY, POINT
-from fulgur.session import path_exists
+from fulgur.session import PROFILE_FILES, path_exists
 from fulgur.sources.catalogue import Catalogue, fingerprint
 from fulgur.sources.tables import Tables
 
@@ -78,6 +78,7 @@ def done_months(spark: SparkSession, out_dir: str) -> set[tuple[int, int]]:
 def write_months(table: DataFrame, out_dir: str) -> None:
     (
         table.write.mode("overwrite")
+        .options(**PROFILE_FILES)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "month")
         .parquet(f"{out_dir}/table")

@@ -25,7 +25,7 @@ from fulgur.operators import verification
 from fulgur.plans.gridded import store_splits
 from fulgur.plans.scoring import read_report, write_report
 from fulgur.schema import BASELINE_KEY, KEY, LEVEL_VARS
-from fulgur.session import path_exists
+from fulgur.session import PROFILE_FILES, path_exists
 from fulgur.sources.catalogue import Catalogue
 
 LABELS = ["flash", "flash_windowed_sum", "flash_windowed_max"]
@@ -53,7 +53,7 @@ def model_inputs(spark: SparkSession, data_dir: str, seed: int = 1337, catalogue
         stats = feature_ops.stats_dict(spark.read.parquet(f"{path}/normalisation"))
         vector = feature_ops.assemble_features(split, feature_ops.normalisation(stats, "minmax"))
         rows = split.select(*KEY, "split", *LABELS, vector.alias("features"))
-        rows.write.partitionBy("split").parquet(f"{path}/rows")
+        rows.write.options(**PROFILE_FILES).partitionBy("split").parquet(f"{path}/rows")
 
     return catalogue.path(catalogue.find_or_store(write, "model-input", snapshot))
 

@@ -2,9 +2,10 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fulgur.operators import features
+from fulgur.operators import features, splits
 from fulgur.plans import gridded
 from fulgur.schema import LEVEL_VARS
 from fulgur.sources.tables import Tables
@@ -47,3 +48,15 @@ def test_pressure_and_presence_share_one_window(spark):
     rows = features.with_heights(features.tagged_sources(level_tables(spark), ("ml", "sp"), ["t", "q"]), ("ml", "sp"))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Window [") == 2  # one over the whole column, one from the ground up
+
+
+def test_a_large_split_folder_is_written_by_several_tasks(spark, monkeypatch, tmp_path):
+    rows = spark.range(200).select(
+        F.lit("train").alias("split"), F.lit(2020).alias("year"), F.lit(0).alias("hour"), (F.col("id") % 50).alias("daysim"),
+        F.col("id").cast("float").alias("longitude"), F.lit(45.0).cast("float").alias("latitude"),
+    )
+    monkeypatch.setattr(splits, "ROWS_PER_PARTITION", 20)
+    splits.write_splits(rows, str(tmp_path / "splits"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "splits").rglob("*.parquet")]
+    assert sum(f.num_rows for f in files) == 200 and max(f.num_rows for f in files) < 100
+    assert not any(f.row_group(0).column(c).has_dictionary_page for f in files for c in range(f.num_columns))
