@@ -42,10 +42,11 @@ def basis_params(df: DataFrame) -> dict:
     probs = [(i + 1) / (KNOTS + 1) for i in range(KNOTS)]
     params = {}
     for c in cols:
-        m, s = row[f"m_{c}"] or 0.0, row[f"s_{c}"] or 1.0
-        s = s if s > 0 else 1.0
-        q = df.select(((F.col(c).cast("double") - m) / s).alias("z")).approxQuantile("z", probs, 1e-3) if c in SMOOTHS else []
-        params[c] = {"mean": m, "std": s, "knots": sorted(set(q))}
+        s = row[f"s_{c}"] or 1.0
+        params[c] = {"mean": row[f"m_{c}"] or 0.0, "std": s if s > 0 else 1.0, "knots": []}
+    standardised = df.select([((F.col(c).cast("double") - params[c]["mean"]) / params[c]["std"]).alias(c) for c in SMOOTHS])
+    for c, q in zip(SMOOTHS, standardised.approxQuantile(SMOOTHS, probs, 1e-3)):
+        params[c]["knots"] = sorted(set(q))
     return params
 
 

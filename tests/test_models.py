@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fulgur.models import mlp, network
+from fulgur.models import additive, mlp, network
 from fulgur.models.explain import explain
 from fulgur.models.network import NetworkConfig
 from fulgur.schema import KEY, N_FEATURES
@@ -162,3 +162,17 @@ def test_additive_baseline_ranks_held_out_rows_and_reloads(spark):
     model2, params2 = additive.load(spark, path)
     again = additive.predict(model2, params2, test).select("fit").toPandas()
     assert np.allclose(again["fit"], pred["fit"], atol=1e-12)
+
+
+def test_knots_of_all_smooths_come_from_one_pass(spark, monkeypatch):
+    rows = spark.range(400).select(*[((F.col("id") * (i + 3)) % 101).cast("double").alias(c)
+                                     for i, c in enumerate([*additive.SMOOTHS, "longitude", "latitude"])])
+    passes = []
+    whole = type(rows).approxQuantile
+    monkeypatch.setattr(type(rows), "approxQuantile", lambda df, *args: passes.append(args) or whole(df, *args))
+    params = additive.basis_params(rows)
+    assert len(passes) == 1
+    for c in additive.SMOOTHS:
+        p = params[c]
+        alone = whole(rows.select(((F.col(c) - p["mean"]) / p["std"]).alias(c)), c, [0.25, 0.5, 0.75], 1e-3)
+        assert p["knots"] == sorted(set(alone)) and len(alone) == 3
