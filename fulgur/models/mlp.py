@@ -137,7 +137,7 @@ def train_local(
     k = y.shape[1]
     for start in range(0, len(x), batch):
         idx = order[start : start + batch]
-        xb, yb = x[idx], y[idx]
+        xb, yb = x[idx].astype(np.float64), y[idx]
         params = unpack(vec, shapes)
         z, cache = forward(xb, params, dropout, rng)
         loss_sum += float(weighted_bce(z, yb, pos_weight).sum()) / k

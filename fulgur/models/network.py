@@ -84,9 +84,12 @@ def _packed(rows: DataFrame) -> DataFrame:
 
 
 def _unpacked(batch: pa.RecordBatch, n_out: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of packed rows."""
-    data = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<f4").reshape(batch.num_rows, -1).astype(np.float64)
-    return data[:, :-n_out], data[:, -n_out:]
+    """Features and labels of packed rows, as a view of the batch's own memory."""
+    packed = batch.column(0).cast(pa.binary())
+    _, ends, values = packed.buffers()
+    first, last = np.frombuffer(ends, np.int32)[[packed.offset, packed.offset + len(packed)]]
+    data = np.frombuffer(values, "<f4", (last - first) // 4, first).reshape(len(packed), -1)
+    return data[:, :-n_out], data[:, -n_out:].astype(np.float64)
 
 
 def _train_partitions(rows: DataFrame, vec: np.ndarray, cfg: NetworkConfig, epoch: int) -> DataFrame:
@@ -254,8 +257,9 @@ def fit(train: DataFrame, val: DataFrame, cfg: NetworkConfig, out_dir: str) -> D
         metrics = _val_metrics(vrows, vec, cfg)
         row = {"epoch": epoch, "train_loss": float(train_loss), **metrics}
         # Written at once, so that a stopped run finds an epoch's weights and scores together or not at all.
-        stored = {**dict.fromkeys(SCORE_FIELDS), **row, "w": vec.tolist()}
-        spark.createDataFrame([stored], EPOCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/epochs/epoch={epoch}")
+        fields = {"train_loss": row["train_loss"], **{name: row.get(name) for name in SCORE_FIELDS}, "w": vec}
+        stored = pa.Table.from_pylist([fields])
+        spark.createDataFrame(stored, EPOCH_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/epochs/epoch={epoch}")
         history.append(row)
         if row["val_loss"] < best:
             best, stale = row["val_loss"], 0

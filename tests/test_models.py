@@ -6,6 +6,7 @@ built here.
 """
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +165,15 @@ def test_additive_baseline_ranks_held_out_rows_and_reloads(spark):
     assert np.allclose(again["fit"], pred["fit"], atol=1e-12)
 
 
+def test_packed_rows_are_read_in_place():
+    data = np.arange(12, dtype="<f4").reshape(4, 3)
+    batch = pa.record_batch([pa.array([r.tobytes() for r in data], pa.binary())], ["row"])
+    x, y = network._unpacked(batch.slice(1, 2), 1)
+    assert x.tolist() == data[1:3, :2].tolist() and y.tolist() == data[1:3, 2:].tolist()
+    values = batch.column(0).buffers()[2]
+    assert values.address <= x.ctypes.data < values.address + values.size
+
+
 def test_knots_of_all_smooths_come_from_one_pass(spark, monkeypatch):
     rows = spark.range(400).select(*[((F.col("id") * (i + 3)) % 101).cast("double").alias(c)
                                      for i, c in enumerate([*additive.SMOOTHS, "longitude", "latitude"])])
